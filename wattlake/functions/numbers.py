@@ -21,8 +21,11 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """Text to double; empty, blank or non-numeric text gives null."""
-    return nan_to_null(strip_blanks(c).try_cast("double"))
+    """Text to double; empty, blank or non-numeric text gives null.
+
+    The cast itself ignores surrounding white space (spaces, tabs, line breaks).
+    """
+    return nan_to_null(as_col(c).try_cast("double"))
 
 
 def whole_number(c: Column | str, allow_zero_fraction: bool = True) -> Column:
