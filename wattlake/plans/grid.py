@@ -219,7 +219,9 @@ def build_late_grid_records(records: DataFrame) -> DataFrame:
     body = records.select(
         "dataset",
         "landed_at",
-        F.get_json_object("body", "$.datetime").try_cast("timestamp").alias("ts"),
+        F.from_json("body", "datetime string", {"allowNonNumericNumbers": "true"})["datetime"]
+        .try_cast("timestamp")
+        .alias("ts"),
     )
     d = body.withColumn("day", utc_date("ts")).withColumn("delay", F.datediff(utc_date("landed_at"), F.col("day")))
     return d.groupBy("dataset", "day").agg(
