@@ -39,7 +39,7 @@ def _close(a, b, rel: float, abs_tol: float) -> bool:
     return a == b
 
 
-def diff_rows(left: list[tuple], right: list[tuple], places: int = 6, rel: float = 1e-6, abs_tol: float = 1e-6):
+def diff_rows(left: list[tuple], right: list[tuple], places: int = 6, rel: float = 1e-6, abs_tol: float = 1e-5):
     """Rows only in ``left`` and only in ``right``, after tolerant matching."""
     l = Counter(tuple(_norm(v, places) for v in r) for r in left)
     r = Counter(tuple(_norm(v, places) for v in row) for row in right)
