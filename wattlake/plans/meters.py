@@ -480,7 +480,7 @@ def publish_meters(spark: SparkSession, store, lines: DataFrame, force_reload: b
     if not force_reload and store.exists("district_power") and store.exists("apartment_power"):
         return {"status": "skipped"}
     audit = build_meter_file_audit(lines)
-    store.replace("meter_quarantine", audit.where(F.col("status") == "rejected"))
+    store.aux().replace("meter_quarantine", audit.where(F.col("status") == "rejected"))
     store.replace("district_power", build_district_power(lines), sort_within=["time"])
     store.replace("apartment_power", build_apartment_power(lines), sort_within=["time", "apartment"])
     return {"status": "loaded"}

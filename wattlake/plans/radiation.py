@@ -155,10 +155,11 @@ def publish_solar_radiation(spark: SparkSession, store, responses: DataFrame, ta
     if not force and not needs_rebuild(spark, store, table):
         return "kept"
     try:
-        staged = f"{table}__staging"
-        store.replace(staged, build_solar_radiation(responses), sort_within=["location_id", "tijdstip"])
-        store.replace(table, store.read(staged))
-        store.replace(f"{table}__quarantine", quarantined_responses(responses))
+        aux = store.aux()
+        staged = f"{table}_staging"
+        aux.replace(staged, build_solar_radiation(responses), sort_within=["location_id", "tijdstip"])
+        store.replace(table, aux.read(staged))
+        aux.replace(f"{table}_quarantine", quarantined_responses(responses))
         return "rebuilt"
     except Exception as exc:  # the old table stays in place
         return f"failed: {type(exc).__name__}"
