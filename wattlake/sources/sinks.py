@@ -52,6 +52,24 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
+# Marks a quoted empty field while reading, so it comes back as "" not null.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv_back(spark, path: str, schema) -> DataFrame:
-    """Read an export written by ``write_csv`` with the given schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read an export written by ``write_csv`` with the given schema: an
+    unquoted empty field is null, a quoted one (``""``) an empty string."""
+    from pyspark.sql import functions as F
+
+    from wattlake.operators.columns import q
+
+    options = dict(CSV_OPTIONS, emptyValue=_EMPTY_MARK)
+    df = spark.read.options(**options).schema(schema).csv(path)
+    return df.select(
+        [
+            F.when(F.col(q(f.name)) == _EMPTY_MARK, F.lit("")).otherwise(F.col(q(f.name))).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(q(f.name))
+            for f in df.schema.fields
+        ]
+    )
