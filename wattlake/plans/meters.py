@@ -277,15 +277,21 @@ def build_meter_file_audit(lines: DataFrame) -> DataFrame:
 
 def unique_apartment_readings(apartments: DataFrame) -> DataFrame:
     """One reading per (site, apartment, tariff, time, year): the mean of the
-    non-null values (lines written twice repeat a reading)."""
+    non-null values (lines written twice repeat a reading).
+
+    A hash aggregate with map-side combine: however many copies one key has,
+    each map task forwards one partial row for it.
+    """
     a = apartments.groupBy("site_id", "apartment", "tariff", "time", "year").agg(F.avg("power_kw").alias("kw"))
     return a.where(F.col("kw").isNotNull())
 
 
 def build_apartment_daily_energy(apartments: DataFrame) -> DataFrame:
-    u = unique_apartment_readings(apartments)
-    per_time = u.groupBy("site_id", "apartment", "tariff", "time").agg(F.avg("kw").alias("kw"))
-    return per_time.groupBy("site_id", "apartment", "tariff", utc_date("time").alias("day")).agg(
+    per_time = apartments.groupBy("site_id", "apartment", "tariff", utc_date("time").alias("day"), "time").agg(
+        F.avg("power_kw").alias("kw")
+    )
+    per_time = per_time.where(F.col("kw").isNotNull())
+    return per_time.groupBy("site_id", "apartment", "tariff", "day").agg(
         F.count(F.lit(1)).alias("readings"), F.sum(F.col("kw") * F.lit(QUARTER_HOURS)).alias("energy_kwh")
     )
 
