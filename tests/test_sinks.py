@@ -175,3 +175,37 @@ def test_decode_three_encodings(spark):
     assert got[(1, 0)] == ("utf-8", "Liège €") and got[(1, 1)] == ("utf-8", "x")
     assert got[(2, 0)] == ("cp1252", "Liège €")
     assert got[(3, 0)] == ("latin-1", "Liège \x81")
+
+
+def test_legacy_radiation_table_is_upgraded_when_rebuild_fails(spark):
+    store = _store(spark, "legacy")
+    store.replace("zon", spark.createDataFrame([(1, "2024-05-01", 5.0)], "id bigint, datum string, open_meteo_radiation double"))
+    broken = spark.range(1).select(F.raise_error(F.lit("service down")).alias("hourly"))
+    assert publish_solar_radiation(spark, store, broken).startswith("failed")
+    kept = store.read("zon")
+    assert kept.columns == ["datum", "open_meteo_radiation"] and dict(kept.dtypes)["datum"] == "timestamp"
+
+
+def test_energy_balance_view_matches_the_job(spark):
+    from helpers import load_records, production_rows
+    from wattlake.compare import diff_rows
+    from wattlake.plans.balance import build_energy_balance, register_energy_balance_view
+    from wattlake.plans.grid import build_hourly_consumption
+    from wattlake.plans.weather import normalize_production
+
+    store = _store(spark, "view")
+    consumption = build_hourly_consumption(load_records(spark, [("2025-03-01 10:00", 9000.0), ("2025-03-01 11:00", 8000.0)]))
+    production = normalize_production(production_rows(spark, [
+        ("2025-03-01 10:00:00+00", None, 1.0, 2000000.0, 500000.0),
+        ("2025-03-01 11:30:00+00", 1.0, 1.0, None, 1.0),
+    ]))
+    store.replace("consumptie", consumption)
+    store.replace("productie", production)
+    view = register_energy_balance_view(spark, store)
+    got = [tuple(r) for r in spark.table(view).collect()]
+    want = [tuple(r) for r in build_energy_balance(consumption, production).collect()]
+    assert diff_rows(got, want) == ([], []) and len(got) == 1
+    # a view is not a base table, so the profile skips it
+    from wattlake.plans.catalog import base_tables
+
+    assert "v_energy_balance" not in base_tables(spark, store.database)

@@ -203,7 +203,7 @@ def publish_hourly_consumption(store, records: DataFrame, table: str = "consumpt
 
     obs = Observation("consumption_rows")
     df = build_hourly_consumption(records).observe(obs, F.count(F.lit(1)).alias("rows"))
-    store.replace(table, df, sort_within=["tijd"])
+    store.replace(table, df, order_by=["tijd"])
     return int(obs.get["rows"])
 
 

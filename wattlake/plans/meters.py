@@ -487,6 +487,6 @@ def publish_meters(spark: SparkSession, store, lines: DataFrame, force_reload: b
         return {"status": "skipped"}
     audit = build_meter_file_audit(lines)
     store.aux().replace("meter_quarantine", audit.where(F.col("status") == "rejected"))
-    store.replace("district_power", build_district_power(lines), sort_within=["time"])
-    store.replace("apartment_power", build_apartment_power(lines), sort_within=["time", "apartment"])
+    store.replace("district_power", build_district_power(lines), order_by=["time"])
+    store.replace("apartment_power", build_apartment_power(lines), order_by=["time", "apartment"])
     return {"status": "loaded"}

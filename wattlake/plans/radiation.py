@@ -150,18 +150,24 @@ def publish_solar_radiation(spark: SparkSession, store, responses: DataFrame, ta
     """Rebuild the radiation table when needed; a failed rebuild keeps the old one.
 
     The new table is written to a staging table first and only then replaces
-    the live one.  Responses with unequal lists go to a quarantine table.
+    the live one.  Responses with unequal lists go to a quarantine table.  An
+    old daily table that is kept gets a typed ``datum`` and loses ``id``.
     """
     if not force and not needs_rebuild(spark, store, table):
         return "kept"
+    aux = store.aux()
     try:
-        aux = store.aux()
         staged = f"{table}_staging"
         aux.replace(staged, build_solar_radiation(responses), sort_within=["location_id", "tijdstip"])
         store.replace(table, aux.read(staged))
         aux.replace(f"{table}_quarantine", quarantined_responses(responses))
         return "rebuilt"
     except Exception as exc:  # the old table stays in place
+        if store.exists(table):
+            old = store.read(table)
+            if "id" in old.columns or ("datum" in old.columns and dict(old.dtypes)["datum"] == "string"):
+                aux.replace(f"{table}_upgraded", upgrade_legacy_radiation(old))
+                store.replace(table, aux.read(f"{table}_upgraded"))
         return f"failed: {type(exc).__name__}"
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.plans.balance import build_daily_buy_advice, publish_daily_buy_advice
+from wattlake.plans.balance import build_daily_buy_advice, publish_daily_buy_advice, register_energy_balance_view
 from wattlake.plans.catalog import export_tables, publish_catalog_profile, register_inputs
 from wattlake.plans.grid import DATASETS, publish_grid_feeds, publish_hourly_consumption
 from wattlake.plans.meters import publish_meters
@@ -82,6 +82,7 @@ class DailyRun:
         status = publish_solar_radiation(self.spark, self.store, self._input("radiation_responses"))
         if status.startswith("failed"):
             raise RuntimeError(f"radiation rebuild {status}")
+        register_energy_balance_view(self.spark, self.store)
         return self._counts(["productie", "wind", "zon"])
 
     def profile(self) -> dict:
