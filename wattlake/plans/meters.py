@@ -69,16 +69,36 @@ def _split(line: Column, delimiter: Column) -> Column:
     return out
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: attributes, delimiter, BOM flag, trimmed names and
-    the number of data lines (repeats counted)."""
-    per_file = lines.groupBy("file_id").agg(
+def file_headers(lines: DataFrame, with_line_counts: bool = False) -> DataFrame:
+    """One row per file: attributes, delimiter, BOM flag and trimmed names.
+
+    Only header lines (line 0) are aggregated.  ``with_line_counts`` adds
+    ``data_lines`` (lines after line 0, repeats counted) and keeps files that
+    have no header line, at the cost of aggregating every line.
+    """
+    per_file = lines.where(F.col("line_no") == 0).groupBy("file_id").agg(
         F.first("site_id").alias("site_id"),
         F.first("layout").alias("layout"),
         F.first("year").alias("year"),
-        F.min(F.when(F.col("line_no") == 0, F.col("line"))).alias("raw_header"),
-        F.count_if(F.col("line_no") > 0).alias("data_lines"),
+        F.min("line").alias("raw_header"),
     )
+    if with_line_counts:
+        counts = lines.groupBy("file_id").agg(
+            F.first("site_id").alias("_site"),
+            F.first("layout").alias("_layout"),
+            F.first("year").alias("_year"),
+            F.count_if(F.col("line_no") > 0).alias("data_lines"),
+        )
+        per_file = counts.join(per_file, "file_id", "left").select(
+            "file_id",
+            F.coalesce("site_id", "_site").alias("site_id"),
+            F.coalesce("layout", "_layout").alias("layout"),
+            F.coalesce("year", "_year").alias("year"),
+            "raw_header",
+            "data_lines",
+        )
+    else:
+        per_file = per_file.withColumn("data_lines", F.lit(None).cast("long"))
     header = F.regexp_replace("raw_header", "^" + BYTE_ORDER_MARK, "")
     delim = _detect_delimiter(header)
     return (
@@ -249,7 +269,7 @@ def build_apartment_power(lines: DataFrame) -> DataFrame:
 
 def build_meter_file_audit(lines: DataFrame) -> DataFrame:
     """Per file: delimiter, BOM, header width, data lines and status."""
-    headers = file_headers(lines)
+    headers = file_headers(lines, with_line_counts=True)
     d = district_headers(headers).select("file_id", "missing")
     u = unit_headers(headers).select("file_id", "valid")
     a = headers.join(d, "file_id", "left").join(u, "file_id", "left")

@@ -324,27 +324,28 @@ def publish_municipal_production(spark: SparkSession, store, lines: DataFrame, u
                                  force_reload: bool = True) -> dict:
     """Write one table per feed type and report the exclusion count.
 
-    The long table is computed once (persisted, with a full count that also
-    collects the exclusion count) and each type's rows are written to its own
-    table.  A type without rows writes nothing, so its older table stays in
-    place.  When all four tables exist the load is skipped unless forced.
+    The long table is computed once and written to a staging table
+    partitioned by feed type (the exclusion count is collected during that
+    write); each type present is then copied to its own table.  A type
+    without rows has no partition, so its older table stays in place.  When
+    all four tables exist the load is skipped unless forced.
     """
     if not force_reload and all(store.exists(t) for t in TABLE_OF_TYPE.values()):
         return {"status": "skipped"}
-    from pyspark import StorageLevel
     from pyspark.sql import Observation
 
+    from wattlake.sources.store import path_exists
+
     obs = Observation("municipal_exclusion")
     rows, obs = build_municipal_production_rows(lines, units, obs)
-    rows = rows.select(*PRODUCTION_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        per_type = {r["type"]: r["n"] for r in rows.groupBy("type").agg(F.count(F.lit(1)).alias("n")).collect()}
-        removed = int(obs.get.get("removed", 0))
-        written = {}
-        for t, table in TABLE_OF_TYPE.items():
-            if per_type.get(t, 0) > 0:
-                store.replace(table, rows.where(F.col("type") == t), sort_within=["ts", "nis_code"])
-                written[table] = per_type[t]
-    finally:
-        rows.unpersist()
+    aux = store.aux()
+    staged = "municipal_production_staging"
+    aux.replace(staged, rows.select(*PRODUCTION_COLUMNS).withColumn("feed", F.col("type")), partition_by=["feed"])
+    removed = int(obs.get.get("removed", 0))
+    written = {}
+    for t, table in TABLE_OF_TYPE.items():
+        part = f"{aux.path(staged)}/feed={t}"
+        if path_exists(spark, part):
+            store.replace(table, spark.read.parquet(part).select(*PRODUCTION_COLUMNS), sort_within=["ts", "nis_code"])
+            written[table] = "written"
     return {"status": "loaded", "removed": removed, "tables": written}
