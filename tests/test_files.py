@@ -35,7 +35,7 @@ def test_meter_files_read_as_lines_and_parsed(spark):
     assert audit == {2021: ("ok", True, ";"), 2022: ("rejected", False, "|")}
 
 
-def test_reference_file_in_cp1252(spark):
+def test_unit_list_in_cp1252(spark):
     root = _folder({"refnis.csv": "Code NIS|Administratieve eenheden\n11002|Liège €\n".encode("cp1252")})
     lines = read_file_lines(spark, root).orderBy("line_no").collect()
     assert [r.line for r in lines] == ["Code NIS|Administratieve eenheden", "11002|Liège €"]

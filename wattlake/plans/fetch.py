@@ -21,13 +21,10 @@ from wattlake.plans.radiation import HOURLY_LISTS
 # The grid operator's open-data API and its three datasets: id -> label.
 GRID_API_BASE = "https://opendata.elia.be/api/explore/v2.1/catalog/datasets"
 GRID_DATASETS = {"ods001": "total_load", "ods031": "wind_power", "ods032": "solar_pv"}
-# Daily municipal files, one URL template per feed type ({date} is yyyyMMdd).
-MUNICIPAL_TEMPLATES = {
-    "solar": "https://admiring-leakey-15793c.netlify.app/data/realtime/realtime_solar_{date}.csv",
-    "wind": "https://admiring-leakey-15793c.netlify.app/data/realtime/realtime_wind_{date}.csv",
-    "capacity_solar": "https://admiring-leakey-15793c.netlify.app/data/realtime/installed_capacity_solar_{date}.csv",
-    "capacity_wind": "https://admiring-leakey-15793c.netlify.app/data/realtime/installed_capacity_wind_{date}.csv",
-}
+# Daily municipal files come from one URL template per feed type, with
+# ``{date}`` standing for the day as yyyyMMdd; the publisher's templates are
+# passed in.
+MUNICIPAL_FEED_TYPES = ("solar", "wind", "capacity_solar", "capacity_wind")
 # The weather service's archive endpoint and the hourly variables requested.
 RADIATION_API = "https://archive-api.open-meteo.com/v1/archive"
 RADIATION_VARIABLES = "shortwave_radiation,direct_radiation,diffuse_radiation"
@@ -104,7 +101,7 @@ def fetch_grid_records(spark: SparkSession, start: str, end: str, landing_root:
 # ------------------------------------------------------------ municipal files
 
 
-def municipal_requests(spark: SparkSession, start: str, end: str, templates: dict = MUNICIPAL_TEMPLATES,
+def municipal_requests(spark: SparkSession, start: str, end: str, templates: dict,
                        publisher_id: int = 0) -> DataFrame:
     """One request per template and day of the window (``{date}`` as yyyyMMdd)."""
     t = spark.createDataFrame([(publisher_id, k, v) for k, v in templates.items()],
