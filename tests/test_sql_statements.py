@@ -46,6 +46,8 @@ PAIRS = [
     (balance.buy_day_streaks, balance_sql.BUY_DAY_STREAKS_SQL),
     (balance.net_demand_zone_hours, balance_sql.NET_DEMAND_ZONE_HOURS_SQL),
     (balance.wind_vs_wind_output, balance_sql.WIND_VS_WIND_OUTPUT_SQL),
+    (balance.monthly_hour_score, balance_sql.MONTHLY_HOUR_SCORE_SQL),
+    (balance.forecast_net_demand, balance_sql.FORECAST_NET_DEMAND_SQL),
     (grid.grid_feeds, grid_sql.GRID_FEEDS_SQL),
     (grid.hourly_consumption, grid_sql.HOURLY_CONSUMPTION_SQL),
     (grid.late_grid_records, grid_sql.LATE_GRID_RECORDS_SQL),

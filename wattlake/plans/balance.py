@@ -318,3 +318,60 @@ def publish_daily_buy_advice(spark: SparkSession, store, advice: DataFrame, csv_
 
     write_csv(stored.orderBy(F.col("day").desc()), csv_path, single_file=True)
     return stored
+
+
+# ------------------------------------------------------------ added reports
+
+
+def build_monthly_hour_score(balance: DataFrame) -> DataFrame:
+    """Buy score per UTC calendar month and hour of day, to show how the best
+    buying hour moves with the season; ``rank`` orders the hours of a month
+    by score (best first, null scores last, ties by hour)."""
+    agg = balance.groupBy(month_start("hour").alias("month"), F.hour("hour").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("rows"), _score().alias("score")
+    )
+    w = Window.partitionBy("month").orderBy(F.col("score").desc_nulls_last(), F.col("hour").asc())
+    return agg.withColumn("buy", buy_flag("score")).withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def build_forecast_net_demand(feeds: DataFrame) -> DataFrame:
+    """Hourly net demand as forecast and as measured, from the grid feeds.
+
+    Per UTC hour: the mean of the load's day-ahead forecast and of the
+    measured load over its quarters; renewable output as the hourly mean per
+    region of the most recent forecast and of the measured value, summed over
+    the wind and solar regions.  Forecast net demand = forecast load minus
+    forecast renewables; measured likewise; error = forecast - measured.
+    Hours need both a load and at least one renewable region.
+    """
+    hour = F.date_trunc("hour", F.col("ts"))
+    load = feeds.where(F.col("dataset") == "total_load").groupBy(hour.alias("hour")).agg(
+        F.avg("dayaheadforecast").alias("load_forecast_mw"), F.avg("load_mw").alias("load_mw")
+    )
+    regional = feeds.where(F.col("dataset").isin("wind_power", "solar_pv")).groupBy(
+        hour.alias("hour"), "dataset", "region"
+    ).agg(F.avg("mostrecentforecast").alias("f"), F.avg("measured").alias("m"))
+    renew = regional.groupBy("hour").agg(
+        F.sum("f").alias("renewable_forecast_mw"), F.sum("m").alias("renewable_mw")
+    )
+    joined = load.join(renew, "hour")
+    return joined.select(
+        "hour",
+        "load_forecast_mw",
+        "renewable_forecast_mw",
+        (F.col("load_forecast_mw") - F.col("renewable_forecast_mw")).alias("forecast_net_demand_mw"),
+        (F.col("load_mw") - F.col("renewable_mw")).alias("net_demand_mw"),
+        ((F.col("load_forecast_mw") - F.col("renewable_forecast_mw")) - (F.col("load_mw") - F.col("renewable_mw"))).alias(
+            "error_mw"
+        ),
+    )
+
+
+def monthly_hour_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_monthly_hour_score(energy_balance(spark, data_dir))
+
+
+def forecast_net_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    from wattlake.plans.grid import grid_feeds
+
+    return build_forecast_net_demand(grid_feeds(spark, data_dir))

@@ -132,3 +132,29 @@ SELECT hour AS time, net_demand_mw * 1000000 AS net_demand_w,
 FROM balance ORDER BY time
 """
 
+
+MONTHLY_HOUR_SCORE_SQL = with_ctes(*_BASE, BALANCE) + """
+, s AS (
+  SELECT CAST(date_trunc('month', hour) AS DATE) AS month, CAST(hour(hour) AS INTEGER) AS hour, count(*) AS rows,
+         avg(total_production_mw / NULLIF(load_mw, 0)) AS score
+  FROM balance GROUP BY 1, 2
+)
+SELECT month, hour, rows, score, CAST(CASE WHEN score >= 0.3 THEN 1 ELSE 0 END AS INTEGER) AS buy,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY score DESC NULLS LAST, hour) AS INTEGER) AS rank
+FROM s
+"""
+
+FORECAST_NET_DEMAND_SQL = with_ctes(GRID_PARSED, GRID_FEEDS) + """
+, l AS (
+  SELECT date_trunc('hour', ts) AS hour, avg(dayaheadforecast) AS lf, avg(load_mw) AS lm
+  FROM grid_feeds WHERE dataset = 'total_load' GROUP BY 1
+),
+rg AS (
+  SELECT date_trunc('hour', ts) AS hour, dataset, region, avg(mostrecentforecast) AS f, avg(measured) AS m
+  FROM grid_feeds WHERE dataset IN ('wind_power', 'solar_pv') GROUP BY 1, 2, 3
+),
+r AS (SELECT hour, sum(f) AS rf, sum(m) AS rm FROM rg GROUP BY 1)
+SELECT l.hour, lf AS load_forecast_mw, rf AS renewable_forecast_mw, lf - rf AS forecast_net_demand_mw,
+       lm - rm AS net_demand_mw, (lf - rf) - (lm - rm) AS error_mw
+FROM l JOIN r ON l.hour = r.hour
+"""
