@@ -100,3 +100,34 @@ def test_production_normalization_is_idempotent(spark, rows):
     assert once.columns == ["tijd", "vlaanderen_zon_mw", "vlaanderen_wind_mw", "elia_zon_mw", "elia_wind_mw"]
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, normalize_production(once).collect()), key=repr)
     assert all(v is None or v == v for r in once.collect() for v in r[1:])  # NaN became null
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.sets(st.integers(min_value=0, max_value=60), max_size=40), st.sampled_from([1, 3, 8, 4096]))
+def test_runs_and_gaps_match_brute_force(spark, present, chunk):
+    import datetime as dt
+
+    from wattlake.operators.timeseries import consecutive_runs, gaps_between_runs
+
+    base = dt.date(2025, 1, 1)
+    days = sorted(present)
+    df = spark.createDataFrame([(base + dt.timedelta(days=d),) for d in days] or [(None,)], "day date")
+    runs, gaps, cur = [], [], None
+    for d in days:
+        if cur and d == cur[1] + 1:
+            cur[1] = d
+        else:
+            if cur:
+                runs.append(tuple(cur))
+            cur = [d, d]
+    if cur:
+        runs.append(tuple(cur))
+    for (a, b), (c, _) in zip(runs, runs[1:]):
+        gaps.append((b + 1, c - 1))
+    got = consecutive_runs(df, "day", "day", chunk=chunk)
+    want = [(base + dt.timedelta(days=a), base + dt.timedelta(days=b), b - a + 1) for a, b in runs]
+    assert sorted(map(tuple, got.collect())) == want
+    got_gaps = gaps_between_runs(got, "day", chunk=chunk).collect()
+    assert sorted((g.gap_start, g.gap_end) for g in got_gaps) == [
+        (base + dt.timedelta(days=a), base + dt.timedelta(days=b)) for a, b in gaps
+    ]

@@ -88,50 +88,59 @@ def consecutive_runs(
     """Maximal runs of consecutive dates or hours present in ``df``.
 
     Returns ``keys``, ``run_start``, ``run_end`` and ``steps``.  The series is
-    cut into chunks of ``chunk`` steps; runs are found inside each chunk in
-    parallel, and only the per-chunk runs are stitched across chunk borders,
-    so no task ever orders the whole series.
+    cut into chunks of ``chunk`` steps and runs are found inside each chunk in
+    parallel.  A run touching neither border of its chunk is final; only the
+    runs touching a border (at most two per chunk) are stitched across
+    chunks, so no task orders more than those endpoints.
     """
-    k = [F.col(q(c)) for c in keys]
-    idx = df.select(*k, _index(F.col(q(time_col)), unit).alias("_i")).where(F.col("_i").isNotNull()).distinct()
-    idx = idx.withColumn("_chunk", F.floor(F.col("_i") / chunk))
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*[q(c) for c in keys], "_chunk").orderBy("_i")
+    k = [q(c) for c in keys]
+    idx = df.select(*[F.col(c) for c in k], _index(F.col(q(time_col)), unit).alias("_i")).where(F.col("_i").isNotNull()).distinct()
+    idx = idx.withColumn("_chunk", F.floor(F.col("_i") / chunk))
+    w = Window.partitionBy(*k, "_chunk").orderBy("_i")
     local = (
         idx.withColumn("_grp", F.col("_i") - F.row_number().over(w))
-        .groupBy(*[q(c) for c in keys], "_chunk", "_grp")
+        .groupBy(*k, "_chunk", "_grp")
         .agg(F.min("_i").alias("_s"), F.max("_i").alias("_e"))
     )
-    # Stitch: per key, runs in order; a run continues the previous one when it
-    # starts right after it ends.  Only run endpoints reach this window.
-    w2 = Window.partitionBy(*[q(c) for c in keys]).orderBy("_s")
-    stitched = local.withColumn(
+    first, last = F.col("_chunk") * chunk, F.col("_chunk") * chunk + (chunk - 1)
+    border = (F.col("_s") == first) | (F.col("_e") == last)
+    inner = local.where(~border).select(*k, "_s", "_e")
+    w2 = Window.partitionBy(*k).orderBy("_s")
+    edge = local.where(border).withColumn(
         "_new", F.when(F.lag("_e").over(w2) == F.col("_s") - 1, F.lit(0)).otherwise(F.lit(1))
     ).withColumn("_run", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = stitched.groupBy(*[q(c) for c in keys], "_run").agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"))
+    stitched = edge.groupBy(*k, "_run").agg(F.min("_s").alias("_s"), F.max("_e").alias("_e")).select(*k, "_s", "_e")
+    runs = inner.unionByName(stitched)
     return runs.select(
-        *k,
+        *[F.col(c) for c in k],
         _from_index(F.col("_s"), unit).alias("run_start"),
         _from_index(F.col("_e"), unit).alias("run_end"),
         (F.col("_e") - F.col("_s") + 1).alias("steps"),
     )
 
 
-def gaps_between_runs(runs: DataFrame, unit: str = "hour", keys: Sequence[str] = ()) -> DataFrame:
+def gaps_between_runs(runs: DataFrame, unit: str = "hour", keys: Sequence[str] = (), chunk: int = 4096) -> DataFrame:
     """The missing stretches between consecutive runs of the same key.
 
-    Returns ``keys``, ``gap_start``, ``gap_end`` and ``steps``; the window runs
-    over run endpoints only.
+    Returns ``keys``, ``gap_start``, ``gap_end`` and ``steps``.  The next run
+    of each run is found inside chunks of ``chunk`` steps in parallel; for
+    the last run of a chunk it is the first run of the next chunk holding
+    runs, taken from one summary row per chunk.
     """
     from pyspark.sql import Window
 
-    k = [F.col(q(c)) for c in keys]
-    w = Window.partitionBy(*[q(c) for c in keys]).orderBy("_s")
-    r = runs.select(*k, _index(F.col("run_start"), unit).alias("_s"), _index(F.col("run_end"), unit).alias("_e"))
-    g = r.withColumn("_next", F.lead("_s").over(w)).where(F.col("_next").isNotNull())
+    k = [q(c) for c in keys]
+    r = runs.select(*[F.col(c) for c in k], _index(F.col("run_start"), unit).alias("_s"), _index(F.col("run_end"), unit).alias("_e"))
+    r = r.withColumn("_chunk", F.floor(F.col("_s") / chunk))
+    local = r.withColumn("_next", F.lead("_s").over(Window.partitionBy(*k, "_chunk").orderBy("_s")))
+    summary = r.groupBy(*k, "_chunk").agg(F.min("_s").alias("_first"))
+    summary = summary.withColumn("_following", F.lead("_first").over(Window.partitionBy(*k).orderBy("_chunk")))
+    joined = local.join(summary.select(*k, "_chunk", "_following"), [*keys, "_chunk"], "left")
+    g = joined.withColumn("_next", F.coalesce("_next", "_following")).where(F.col("_next").isNotNull())
     return g.select(
-        *k,
+        *[F.col(c) for c in k],
         _from_index(F.col("_e") + 1, unit).alias("gap_start"),
         _from_index(F.col("_next") - 1, unit).alias("gap_end"),
         (F.col("_next") - F.col("_e") - 1).alias("steps"),
