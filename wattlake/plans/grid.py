@@ -136,11 +136,14 @@ LOAD_SCHEMA = T.StructType(
 def latest_load_records(records: DataFrame) -> DataFrame:
     """Latest delivery per load instant: ``ts``, ``load_mw``, ``landed_at``, ``body``."""
     loads = records.where(F.col("dataset") == LOAD_DATASET)
+    # The parsed body comes out of a one-element generator: filters that
+    # Catalyst derives on ``ts`` (null checks from the joins and the hourly
+    # grouping) then stop above it instead of re-parsing the JSON for each.
     parsed = loads.select(
-        "landed_at", "body", F.from_json("body", LOAD_SCHEMA, {"allowNonNumericNumbers": "true"}).alias("_j")
+        "landed_at", "body", F.inline(F.array(F.from_json("body", LOAD_SCHEMA, {"allowNonNumericNumbers": "true"})))
     ).select(
-        F.col("_j.datetime").try_cast("timestamp").alias("ts"),
-        F.coalesce(*[nan_to_null(F.col("_j")[c]) for c in LOAD_COLUMN_CANDIDATES]).alias("load_mw"),
+        F.col("datetime").try_cast("timestamp").alias("ts"),
+        F.coalesce(*[nan_to_null(F.col(c)) for c in LOAD_COLUMN_CANDIDATES]).alias("load_mw"),
         "landed_at",
         "body",
     )
