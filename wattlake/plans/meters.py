@@ -160,7 +160,10 @@ def build_district_power(lines: DataFrame) -> DataFrame:
     """Shared-installation power in kW with a recomputed total."""
     headers = district_headers(file_headers(lines)).where(F.size("missing") == 0)
     body = data_lines(lines, "district").join(headers, "file_id")
-    values = _split(F.col("line"), F.col("delimiter"))
+    # split each line once: the fields come out of a one-element generator,
+    # so the many field lookups below (and the extras lambda) reuse it
+    body = body.select("*", F.inline(F.array(F.struct(_split(F.col("line"), F.col("delimiter")).alias("_values")))))
+    values = F.col("_values")
     parsed = body.select(
         "file_id",
         "site_id",
