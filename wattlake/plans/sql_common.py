@@ -80,7 +80,7 @@ GRID_PARSED = f"""grid_parsed AS (
 GRID_FEEDS = """grid_feeds AS (
   SELECT dataset, region, ts, datetime, resolutioncode, load_mw, measured, mostrecentforecast, dayaheadforecast,
          monitoredcapacity, loadfactor, offshore_onshore, grid_connectiontype, meta_status, meta_origin_system,
-         meta_origin_version, meta_note, landed_at
+         meta_origin_version, meta_note, timezone('UTC', landed_at) AS landed_at
   FROM (SELECT *, row_number() OVER (PARTITION BY dataset, region, ts ORDER BY landed_at DESC, body DESC) AS rn
         FROM grid_parsed) x
   WHERE rn = 1
