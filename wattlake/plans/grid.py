@@ -198,16 +198,16 @@ def publish_grid_feeds(spark: SparkSession, records: DataFrame, store, landing_r
 
 
 def publish_hourly_consumption(store, records: DataFrame, table: str = "consumptie") -> int | None:
-    """Replace the consumption table; returns its row count, or None (and
-    leaves any old table) when no load record exists."""
+    """Replace the consumption table, ordered by hour; returns its row count,
+    or None (and leaves any old table) when no load record exists.
+
+    The count is read from the written table: the ordered write samples its
+    input first, so a count observed during the write would see rows twice.
+    """
     if records.where(F.col("dataset") == LOAD_DATASET).limit(1).count() == 0:
         return None
-    from pyspark.sql import Observation
-
-    obs = Observation("consumption_rows")
-    df = build_hourly_consumption(records).observe(obs, F.count(F.lit(1)).alias("rows"))
-    store.replace(table, df, order_by=["tijd"])
-    return int(obs.get["rows"])
+    store.replace(table, build_hourly_consumption(records), order_by=["tijd"])
+    return store.read(table).count()
 
 
 # ---------------------------------------------------------------- reports

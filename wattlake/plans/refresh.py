@@ -82,10 +82,11 @@ class DailyRun:
         status = publish_solar_radiation(self.spark, self.store, self._input("radiation_responses"))
         if status.startswith("failed"):
             raise RuntimeError(f"radiation rebuild {status}")
-        register_energy_balance_view(self.spark, self.store)
         return self._counts(["productie", "wind", "zon"])
 
     def profile(self) -> dict:
+        # the balance view joins tables of two earlier chains; views are not profiled
+        register_energy_balance_view(self.spark, self.store)
         profile = publish_catalog_profile(self.spark, self.store)
         return {"table_metadata": profile.count()}
 
@@ -101,26 +102,51 @@ class DailyRun:
         stored = publish_daily_buy_advice(self.spark, self.store, advice, f"{self.store.root}/_exports/daily_buy_advice_csv")
         return {"daily_buy_advice": stored.count()}
 
+    def _chains(self, chains) -> dict:
+        """Run chains of steps concurrently (steps inside a chain in order) as
+        parallel Spark jobs; wait for all, then raise the first failure, so
+        every finished step keeps its marker."""
+        from concurrent.futures import ThreadPoolExecutor, wait
+
+        def run_chain(chain):
+            out = {}
+            for step, action in chain:
+                out.update(self._step(step, action))
+            return out
+
+        with ThreadPoolExecutor(max_workers=len(chains)) as pool:
+            futures = [pool.submit(run_chain, c) for c in chains]
+            wait(futures)
+        written: dict = {}
+        for f in futures:
+            if f.exception() is not None:
+                raise f.exception()
+            written.update(f.result())
+        return written
+
     def run(self) -> DataFrame:
-        """Run (or resume) every step; one row per table written."""
+        """Run (or resume) every step; one row per table written.
+
+        Order: the grid feeds then consumption, the municipal tables, the
+        meter tables and the other hourly tables (independent of each other,
+        so they run side by side); then the profile; then export and advice.
+        """
         register_inputs(self.spark, self.data_dir, self.store)
         self.store.attach(
             list(DATASETS) + list(TABLE_OF_TYPE.values())
             + ["consumptie", "district_power", "apartment_power", "productie", "wind", "zon", "table_metadata",
                "daily_buy_advice"]
         )
-        written: dict = {}
-        for step, action in [
-            ("grid", self.grid),
-            ("municipal", self.municipal),
-            ("consumption", self.consumption),
-            ("meters", self.meters),
-            ("hourly_tables", self.hourly_tables),
-            ("profile", self.profile),
-            ("export", self.export),
-            ("advice", self.advice),
-        ]:
-            written.update(self._step(step, action))
+        written = self._chains(
+            [
+                [("grid", self.grid), ("consumption", self.consumption)],
+                [("municipal", self.municipal)],
+                [("meters", self.meters)],
+                [("hourly_tables", self.hourly_tables)],
+            ]
+        )
+        written.update(self._chains([[("profile", self.profile)]]))
+        written.update(self._chains([[("export", self.export)], [("advice", self.advice)]]))
         rows = sorted((k, int(v)) for k, v in written.items())
         return self.spark.createDataFrame(rows, RESULT_SCHEMA)
 
