@@ -209,3 +209,15 @@ def test_energy_balance_view_matches_the_job(spark):
     from wattlake.plans.catalog import base_tables
 
     assert "v_energy_balance" not in base_tables(spark, store.database)
+
+
+def test_municipal_publish_reports_excluded_rows(spark):
+    store = _store(spark, "mexcl")
+    d = dt.date(2025, 3, 1)
+    units = spark.createDataFrame(
+        [(1, "1000", "Antwerpen", "municipality", None), (2, "2000", "Provincie Antwerpen", "province", None)], UNITS_SCHEMA
+    )
+    lines = municipal_file(1, "solar", d, "Datum,1000,2000", ["x,1,2", "y,3,4"])
+    result = publish_municipal_production(spark, store, spark.createDataFrame(lines, MUNICIPAL_SCHEMA), units)
+    assert result["removed"] == 2
+    assert sorted(r.gemeente for r in store.read("municipal_solar").collect()) == ["Provincie Antwerpen"] * 2
