@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.components import connected_components
-from wattlake.llm.tasks import saved, signed, slices
+from wattlake.llm.tasks import lookup_keys, saved, signed, slices
 from wattlake.llm.words import SHINGLE_WORDS, common, mix, set_key, shingle_set
 
 PERCENT = 80
@@ -27,8 +27,6 @@ SPARE = 0.15
 # A signature that more sets share than this is left out wherever a set has
 # enough others to meet every similar set.
 COMMON_SETS = 32
-# A list of set keys up to this many rows (16 bytes each) is broadcast.
-BROADCAST_KEYS = 1_000_000
 
 
 @lru_cache(maxsize=None)
@@ -152,9 +150,7 @@ def _similar_only(percent: int):
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs of set keys ``(a, b)`` whose sets are similar, compared exactly."""
     pairs = saved(pairs)
-    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    if keys.count() <= BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    keys = lookup_keys(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
     sets = texts.mapInArrow(_keyed_sets(width), "set_key bigint, shingles binary").join(keys, "set_key", "left_semi")
     sets = saved(sets.groupBy("set_key").agg(F.first("shingles").alias("shingles")))
     joined = pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b")

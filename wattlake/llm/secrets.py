@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.llm.automaton import DEAD, compile_patterns, either_case
-from wattlake.llm.tasks import per_text
+from wattlake.llm.tasks import extended, per_text
 
 
 class Rule(NamedTuple):
@@ -113,7 +113,7 @@ def scan_secrets(docs: DataFrame, text_column: str = "text", rules: tuple[Rule,
         return [dict(zip(("kind", "start", "end"), s)) for s in spans], redacted(text, spans)
 
     source = docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("text"))
-    schema = source.select("doc").schema.add("secrets", "array<struct<kind: string, start: bigint, end: bigint>>")
+    fields = "secrets array<struct<kind: string, start: bigint, end: bigint>>, redacted string"
     return source.mapInArrow(
-        per_text(compute, [("secrets", pa.list_(_SPAN)), ("redacted", pa.string())]), schema.add("redacted", "string")
+        per_text(compute, [("secrets", pa.list_(_SPAN)), ("redacted", pa.string())]), extended(source.select("doc"), fields)
     )

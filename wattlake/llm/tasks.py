@@ -7,10 +7,14 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattlake.session import checkpoint_root
 
 BATCH_ROWS = 512
+# A list of keys up to this many rows is broadcast to the tasks that look it up.
+BROADCAST_KEYS = 1_000_000
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -20,6 +24,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def lookup_keys(keys: DataFrame) -> DataFrame:
+    """A list of bigint keys, counted and then marked for broadcast if it is
+    short; a longer one is left to a shuffle join."""
+    keys = saved(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
     """The batches in pieces of few rows, so long texts are not all held twice."""
     for batch in batches:
@@ -42,6 +53,11 @@ def per_text(compute: Callable[[str | None], tuple], fields: list[tuple[str, pa.
     return run
 
 
+def extended(df: DataFrame, fields: str) -> StructType:
+    """The schema of ``df`` with more fields, given as DDL, at its end."""
+    return StructType(df.schema.fields + StructType.fromDDL(fields).fields)
+
+
 def signed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit hashes as the signed values that Spark's bigint holds."""
     return values.view(np.int64)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattlake.llm.tasks import per_text
+from wattlake.llm.tasks import extended, per_text
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 500
@@ -135,5 +135,5 @@ def add_token_counts(docs: DataFrame, path: str | None = None, text_column: str
         F.col(text_column).alias("text"),
     )
     compute = lambda text: (count_tokens(text, path),)
-    schema = source.select("doc", "n_bytes").schema.add("n_tokens", "bigint")
+    schema = extended(source.select("doc", "n_bytes"), "n_tokens bigint")
     return source.mapInArrow(per_text(compute, [("n_tokens", pa.int64())]), schema)

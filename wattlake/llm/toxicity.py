@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.tasks import per_text, saved, slices
+from wattlake.llm.tasks import extended, per_text, saved, slices
 from wattlake.llm.words import lower_bytes
 
 # Labelled rows used for training: at most this many, those of the smallest id hashes.
@@ -28,6 +28,7 @@ TRAINING_ROWS = 8_000
 # Training rows are dealt to folds; the features of a fold use a lexicon
 # learned from the others, so the trees do not trust it too much.
 FOLDS = 4
+TREES = 12
 # Evidence (log-likelihood ratio) from which a word beginning is in the lexicon.
 EVIDENCE = 12.0
 STRONG_EVIDENCE = 30.0
@@ -163,19 +164,20 @@ def score_toxicity(
                 [pa.array(found, pa.list_(pa.float64())), batch.column("toxic"), batch.column("fold")], ["values", "toxic", "fold"]
             )
 
-    measured = saved(rows.mapInArrow(training_features, "values array<double>, toxic int, fold int"))
+    # few rows, which the trees read again and again: two tasks are enough
+    measured = saved(rows.mapInArrow(training_features, "values array<double>, toxic int, fold int").coalesce(2))
     measured = measured.select(array_to_vector("values").alias("features"), F.col("toxic").cast("double").alias("label"), "fold")
-    trees = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=7, rawPredictionCol="margin", probabilityCol="", predictionCol="")
-    margin = vector_to_array("margin")[1].alias("margin")
-    # the margins to calibrate on come from trees that have not seen those rows
-    half = F.col("fold") < FOLDS // 2
-    margins = [trees.fit(measured.where(part)).transform(measured.where(~part)).select(margin, "label") for part in (half, ~half)]
-    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(margins[0].union(margins[1]))
-    model = trees.fit(measured)
+    margin = vector_to_array("rawPrediction")[1].alias("margin")
+    # the trees have not seen the rows that calibrate them
+    kept = F.col("fold") == FOLDS - 1
+    model = GBTClassifier(maxIter=TREES, maxDepth=3, stepSize=0.4, seed=7).fit(measured.where(~kept))
+    margins = model.transform(measured.where(kept)).select(margin, "label")
+    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(margins)
 
     words = lexicons[-1]
+
     compute = lambda text: (features(text, words),)
-    schema = source.select("doc").schema.add("values", "array<double>")
+    schema = extended(source.select("doc"), "values array<double>")
     scored = source.mapInArrow(per_text(compute, [("values", pa.list_(pa.float64()))]), schema)
     scored = model.transform(scored.withColumn("features", array_to_vector("values"))).select("doc", margin)
     return calibration.transform(scored).select("doc", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
