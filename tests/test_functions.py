@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.bands import net_demand_zone, score_band
 from wattlake.functions.numbers import round_half_away, whole_number
 from wattlake.functions.stats import pearson_r
-from wattlake.operators.columns import detect_measure, drop_duplicate_columns, row_total, scale_from_cutoff
+from wattlake.operators.columns import drop_duplicate_columns, row_total, scale_from_cutoff
 from wattlake.plans.conversion import build_unit_conversion
 from wattlake.plans.weather import normalize_production, normalize_wind
 
@@ -62,12 +62,6 @@ def test_row_total_and_cutoff(spark):
     assert [r.v for r in out.collect()] == [5.0, 5.0]
 
 
-def test_detect_measure():
-    assert detect_measure(["datetime", "resolutioncode", "dayaheadforecast", "measured"]) == "measured"
-    assert detect_measure(["datetime", "totalload", "eliagridload"]) == "eliagridload"
-    assert detect_measure(["datetime", "resolutioncode", "mostrecentforecast"]) is None
-
-
 def test_drop_duplicate_columns(spark):
     df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int").toDF("Time", "1.1", "1.1")
     out = drop_duplicate_columns(df)

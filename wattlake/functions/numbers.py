@@ -44,10 +44,10 @@ def safe_divide(num: Column | str, den: Column | str) -> Column:
 def round_half_away(c: Column | str, places: int) -> Column:
     """Round the exact decimal value half away from zero, as a double.
 
-    The double is first read as a decimal with ten places, so a value such as
-    0.29996 rounds to 0.300 and 0.5005 to 0.501.
+    The double is first read as a decimal with twenty places, so a value such as
+    0.29949999999999 rounds to 0.299 and 0.5005 to 0.501.
     """
-    return F.round(as_col(c).try_cast("decimal(38,10)"), places).cast("double")
+    return F.round(as_col(c).try_cast("decimal(38,20)"), places).cast("double")
 
 
 def round_half_even(c: Column | str, places: int = 0) -> Column:

@@ -167,28 +167,6 @@ def upgrade_legacy_schema(df: DataFrame, time_col: str = "datum", drop: Sequence
     return df.drop(*gone) if gone else df
 
 
-# Load column names in order of preference; the grid operator renames the
-# column between deliveries.
-LOAD_COLUMN_CANDIDATES = ("eliagridload", "totalload", "total_load", "load")
-
-
-def detect_measure(
-    columns: Sequence[str],
-    preferred: Sequence[str] = LOAD_COLUMN_CANDIDATES,
-    skip: Sequence[str] = ("datetime", "resolutioncode"),
-    avoid: str = "forecast",
-) -> str | None:
-    """The first preferred column present; otherwise the first column that is
-    not skipped and does not mention ``avoid``; otherwise None."""
-    for c in preferred:
-        if c in columns:
-            return c
-    for c in columns:
-        if c not in skip and avoid not in c:
-            return c
-    return None
-
-
 def exclude_label(df: DataFrame, col: str, name: str, observation: Observation | None = None):
     """Drop rows whose label, lower-cased, equals ``name`` (whole-name match).
 

@@ -27,10 +27,21 @@ from wattlake.session import use_utc
 ADVICE_DAYS = 30
 
 
-def total_production(elia_solar, elia_wind, flemish_solar, flemish_wind) -> F.Column:
-    """Grid-operator terms as they are (null makes the total null), Flemish
-    terms with null as 0."""
-    return elia_solar + elia_wind + F.coalesce(flemish_solar, F.lit(0.0)) + F.coalesce(flemish_wind, F.lit(0.0))
+# Total production of an hour: grid-operator terms as they are (null makes the
+# total null), Flemish terms with null as 0.
+TOTAL_MW = "(elia_solar_mw + elia_wind_mw + ifnull(flemish_solar_mw, 0D) + ifnull(flemish_wind_mw, 0D))"
+
+# The balance of an hour, as the query and the stored view give it.
+BALANCE_COLUMNS = (
+    "hour",
+    "load_mw",
+    "elia_solar_mw",
+    "elia_wind_mw",
+    "ifnull(flemish_solar_mw, 0D) AS flemish_solar_mw",
+    "ifnull(flemish_wind_mw, 0D) AS flemish_wind_mw",
+    f"{TOTAL_MW} AS total_production_mw",
+    f"load_mw - {TOTAL_MW} AS net_demand_mw",
+)
 
 
 def build_pairs(consumption: DataFrame, production: DataFrame) -> DataFrame:
@@ -49,27 +60,12 @@ def build_pairs(consumption: DataFrame, production: DataFrame) -> DataFrame:
         F.col("vlaanderen_wind_mw").alias("flemish_wind_mw"),
     )
     pairs = hour_aligned_join(c, p, "hour", "p_tijd").drop("p_tijd")
-    return pairs.withColumn(
-        "total_mw",
-        total_production(F.col("elia_solar_mw"), F.col("elia_wind_mw"), F.col("flemish_solar_mw"), F.col("flemish_wind_mw")),
-    )
+    return pairs.withColumn("total_mw", F.expr(TOTAL_MW))
 
 
 def build_energy_balance(consumption: DataFrame, production: DataFrame) -> DataFrame:
     """Hourly balance for pairs with both grid-operator production terms."""
-    pairs = build_pairs(consumption, production).where(
-        F.col("elia_solar_mw").isNotNull() & F.col("elia_wind_mw").isNotNull()
-    )
-    return pairs.select(
-        "hour",
-        "load_mw",
-        "elia_solar_mw",
-        "elia_wind_mw",
-        F.coalesce("flemish_solar_mw", F.lit(0.0)).alias("flemish_solar_mw"),
-        F.coalesce("flemish_wind_mw", F.lit(0.0)).alias("flemish_wind_mw"),
-        F.col("total_mw").alias("total_production_mw"),
-        (F.col("load_mw") - F.col("total_mw")).alias("net_demand_mw"),
-    )
+    return build_pairs(consumption, production).where("total_mw IS NOT NULL").selectExpr(*BALANCE_COLUMNS)
 
 
 def build_daily_ratios(consumption: DataFrame, production: DataFrame) -> DataFrame:
@@ -278,22 +274,12 @@ def wind_vs_wind_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ publishing
 
-ENERGY_BALANCE_VIEW_SQL = """
-SELECT c.tijd AS hour,
-       c.elia_total_load_mw AS load_mw,
-       p.elia_zon_mw AS elia_solar_mw,
-       p.elia_wind_mw AS elia_wind_mw,
-       COALESCE(p.vlaanderen_zon_mw, 0D) AS flemish_solar_mw,
-       COALESCE(p.vlaanderen_wind_mw, 0D) AS flemish_wind_mw,
-       p.elia_zon_mw + p.elia_wind_mw + COALESCE(p.vlaanderen_zon_mw, 0D) + COALESCE(p.vlaanderen_wind_mw, 0D)
-         AS total_production_mw,
-       c.elia_total_load_mw
-         - (p.elia_zon_mw + p.elia_wind_mw + COALESCE(p.vlaanderen_zon_mw, 0D) + COALESCE(p.vlaanderen_wind_mw, 0D))
-         AS net_demand_mw
-FROM {consumption} c
-JOIN {production} p ON c.tijd = date_trunc('HOUR', p.tijd)
-WHERE p.elia_zon_mw IS NOT NULL AND p.elia_wind_mw IS NOT NULL
-"""
+# Stored column names of each side and the names they have in a balance.
+_DEMAND = "SELECT tijd AS hour, elia_total_load_mw AS load_mw FROM {consumption}"
+_SUPPLY = (
+    "SELECT date_trunc('HOUR', tijd) AS hour, elia_zon_mw AS elia_solar_mw, elia_wind_mw, "
+    "vlaanderen_zon_mw AS flemish_solar_mw, vlaanderen_wind_mw AS flemish_wind_mw FROM {production}"
+)
 
 
 def register_energy_balance_view(spark: SparkSession, store, view: str = "v_energy_balance",
@@ -303,8 +289,10 @@ def register_energy_balance_view(spark: SparkSession, store, view: str = "v_ener
     The view keeps no data; it reads the current tables each time.
     """
     name = store.qualified(view)
-    body = ENERGY_BALANCE_VIEW_SQL.format(consumption=store.qualified(consumption), production=store.qualified(production))
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {body}")
+    demand = _DEMAND.format(consumption=store.qualified(consumption))
+    supply = _SUPPLY.format(production=store.qualified(production))
+    pairs = f"({demand}) AS demand JOIN ({supply}) AS supply USING (hour)"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(BALANCE_COLUMNS)} FROM {pairs} WHERE {TOTAL_MW} IS NOT NULL")
     return name
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from wattlake.functions.numbers import nan_to_null, safe_divide
 from wattlake.functions.time import hour_start, utc_date
-from wattlake.operators.columns import LOAD_COLUMN_CANDIDATES, clean_json_names, q
+from wattlake.operators.columns import clean_json_names, q
 from wattlake.operators.reshape import flatten
 from wattlake.operators.timeseries import latest_per_key, resample_mean
 from wattlake.sources.tables import read_input
@@ -23,6 +23,9 @@ from wattlake.session import use_utc
 DATASETS = ("total_load", "wind_power", "solar_pv")
 LOAD_DATASET = "total_load"
 
+# The load has one of these names; the grid operator changes it between deliveries.
+LOAD_COLUMN_CANDIDATES = ("eliagridload", "totalload", "total_load", "load")
+
 # Body of a grid record as delivered; keys absent from a record read as null.
 BODY_SCHEMA = T.StructType(
     [
@@ -240,10 +243,11 @@ def build_grid_record_revisions(records: DataFrame) -> DataFrame:
     value = F.when(F.col("dataset") == LOAD_DATASET, F.col("load_mw")).otherwise(F.col("measured"))
     p = p.select(*RECORD_KEY, "landed_at", "body", value.alias("value"))
     order = F.struct("landed_at", "body")
+    earliest = F.struct(-F.unix_micros("landed_at"), "body")  # ties go to the greatest body here too
     agg = p.groupBy(*RECORD_KEY).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct("body").alias("distinct_bodies"),
-        F.min_by("value", order).alias("first_value"),
+        F.max_by("value", earliest).alias("first_value"),
         F.max_by("value", order).alias("latest_value"),
     )
     return agg.where(F.col("deliveries") > 1).withColumn(
@@ -253,12 +257,13 @@ def build_grid_record_revisions(records: DataFrame) -> DataFrame:
 
 def build_regional_hourly_renewables(feeds: DataFrame) -> DataFrame:
     """Hourly mean measured wind and solar output per region."""
-    f = feeds.where(F.col("dataset").isin("wind_power", "solar_pv") & F.col("measured").isNotNull())
-    return f.groupBy("dataset", "region", hour_start("ts").alias("hour")).agg(
+    f = feeds.where(F.col("dataset").isin("wind_power", "solar_pv"))
+    hours = f.groupBy("dataset", "region", hour_start("ts").alias("hour")).agg(
         F.avg("measured").alias("mean_mw"),
-        F.count(F.lit(1)).alias("quarters"),
+        F.count("measured").alias("quarters"),
         F.max("monitoredcapacity").alias("capacity_mw"),
     )
+    return hours.where("quarters > 0")
 
 
 def build_load_forecast_error(feeds: DataFrame) -> DataFrame:

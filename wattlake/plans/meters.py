@@ -280,7 +280,7 @@ def build_meter_file_audit(lines: DataFrame) -> DataFrame:
     units_bad = (F.col("layout") == "units") & ~F.coalesce(F.col("valid"), F.lit(False))
     reason = F.when(district_bad, F.concat(F.lit("missing: "), F.array_join("missing", ", "))).when(
         units_bad, F.lit("bad header")
-    )
+    ).when(F.coalesce("data_lines", F.lit(0)) == 0, F.lit("no data lines"))
     return a.select(
         "file_id",
         "site_id",
@@ -363,7 +363,8 @@ def build_apartment_power_quantiles(apartments: DataFrame) -> DataFrame:
 
 
 def build_site_load_profile(apartments: DataFrame) -> DataFrame:
-    u = unique_apartment_readings(apartments)
+    # a time that files of two years cover counts once
+    u = apartments.groupBy("site_id", "apartment", "tariff", "time").agg(F.avg("power_kw").alias("kw")).where("kw IS NOT NULL")
     site = u.groupBy("site_id", "time").agg(F.sum("kw").alias("kw"))
     return site.groupBy("site_id", day_type("time").alias("day_type"), F.hour("time").cast("int").alias("hour")).agg(
         F.avg("kw").alias("mean_kw"), F.count(F.lit(1)).alias("times")

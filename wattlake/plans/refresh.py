@@ -65,8 +65,9 @@ class DailyRun:
         return self._counts(DATASETS)
 
     def municipal(self) -> dict:
-        publish_municipal_production(self.spark, self.store, self._input("municipal_lines"), self._input("municipalities"))
-        return self._counts(TABLE_OF_TYPE.values())
+        lines, units = self._input("municipal_lines"), self._input("municipalities")
+        # a type without rows keeps the table of an earlier run, which is not part of this one
+        return self._counts(publish_municipal_production(self.spark, self.store, lines, units)["tables"])
 
     def consumption(self) -> dict:
         n = publish_hourly_consumption(self.store, self._input("grid_records"))
@@ -152,10 +153,18 @@ class DailyRun:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
-    """Run the daily refresh over ``data_dir``; restartable with the same ``run_id``
-    (default: today's UTC date)."""
+    """Run the daily refresh over ``data_dir``.
+
+    Each call is a run of its own and loads everything anew, unless the last
+    one did not finish: then that one is resumed.  A given ``run_id`` names
+    the run to start or resume instead.
+    """
     use_utc(spark)
     key = input_key(data_dir)
-    run = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d")
     store = TableStore(spark, root or f"{warehouse_root(spark)}/wattlake/refresh_{key}", f"wattlake_refresh_{key}")
-    return DailyRun(spark, data_dir, store, run).run()
+    last = store.get_state("latest_run") or {"finished": True}
+    run = run_id or (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") if last["finished"] else last["run"])
+    store.put_state("latest_run", {"run": run, "finished": False})
+    written = DailyRun(spark, data_dir, store, run).run()
+    store.put_state("latest_run", {"run": run, "finished": True})
+    return written
