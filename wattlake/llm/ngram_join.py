@@ -95,9 +95,10 @@ def _signature_rows(percent: int, width: int):
 
 def _shared_rows(batches):
     """The rows of a whole partition whose signature several sets have, and how many."""
-    table = pa.Table.from_batches(batches)
-    if not table.num_rows:
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     signature, key = (table.column(i).to_numpy() for i in range(2))
     order = np.lexsort((key, signature))
     signature, key = signature[order], key[order]
