@@ -117,14 +117,30 @@ def _band_rows(bands: int, rows_each: int):
     return run
 
 
+def _band_pairs(batches):
+    """``(a, b)``: each piece of a band beside the smallest piece there, for a whole partition."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    table = pa.Table.from_batches(batches)
+    band, piece = (table.column(k).to_numpy() for k in range(2))
+    order = np.lexsort((piece, band))
+    band, piece = band[order], piece[order]
+    first = np.concatenate(([True], band[1:] != band[:-1]))
+    smallest = piece[first][np.cumsum(first) - 1]
+    other = smallest != piece
+    pairs = pa.table([pa.array(smallest[other]), pa.array(piece[other])], ["a", "b"])
+    yield from pairs.to_batches(max_chunksize=65536)
+
+
 def _contents(batches):
-    """``(piece, shingles)`` of every piece."""
+    """``(piece, shingles)`` of every piece; half of each hash is enough to compare two pieces."""
     for batch in slices(batches):
         found = [rows for text in batch.column(0).to_pylist() if len(rows := pieces(text)[0])]
         if found:
             rows = np.vstack(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(_keys(rows)), pa.array([row.tobytes() for row in rows], pa.binary())], ["piece", "shingles"]
+                [pa.array(_keys(rows)), pa.array([row.tobytes() for row in rows.astype(np.uint32)], pa.binary())], ["piece", "shingles"]
             )
 
 
@@ -133,7 +149,7 @@ def _alike(similarity: float):
         for batch in slices(batches, 8192):
             keep = []
             for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist()):
-                a, b = (distinct(np.frombuffer(x, np.uint64)) for x in (left, right))
+                a, b = (distinct(np.frombuffer(x, np.uint32)) for x in (left, right))
                 both = common(a, b)
                 keep.append(both >= similarity * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -169,12 +185,10 @@ def repeated_passages(
     texts, two = source.select("text"), 2
     bands = texts.mapInArrow(_band_rows(tuned_bands(similarity, recall, two), two), "band bigint, piece bigint")
     # pieces of a band are compared with its smallest one; equal pieces share a key and need no comparison
-    grouped = bands.repartition("band")
-    smallest = grouped.groupBy("band").agg(F.min("piece").alias("a"), F.max("piece").alias("top")).where("a < top")
-    pairs = saved(grouped.join(smallest, "band").where("piece > a").select("a", F.col("piece").alias("b")).distinct())
+    pairs = saved(bands.repartition("band").mapInArrow(_band_pairs, "a bigint, b bigint").distinct())
     keys = lookup_keys(pairs.select(F.explode(F.array("a", "b")).alias("piece")).distinct())
     contents = texts.mapInArrow(_contents, "piece bigint, shingles binary").join(keys, "piece", "left_semi")
-    contents = saved(contents.groupBy("piece").agg(F.first("shingles").alias("shingles")))
+    contents = contents.groupBy("piece").agg(F.first("shingles").alias("shingles"))
     compared = pairs.join(contents.toDF("a", "left"), "a").join(contents.toDF("b", "right"), "b")
     links = compared.mapInArrow(_alike(similarity), "a bigint, b bigint")
     groups = saved(connected_components(links).toDF("piece", "group"))
