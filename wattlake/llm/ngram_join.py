@@ -5,6 +5,9 @@ Jaccard similarity of at least g differ in at most (s + t)(1 - g)/(1 + g)
 elements.  The shingle domain is therefore cut into more partitions than that
 number, so similar sets agree on whole partitions, and the hash of a set's
 content in one partition is a signature that similar sets share.
+
+Unlike sets share signatures too.  Before such a pair becomes a row, bitmaps of
+the two sets give a lower bound of their difference, which rules most out.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ SPARE = 0.15
 # A signature that more sets share than this is left out wherever a set has
 # enough others to meet every similar set.
 COMMON_SETS = 32
+# Words of 64 bits in the bitmap of a set.
+BITMAP_WORDS = 8
 
 
 @lru_cache(maxsize=None)
@@ -111,13 +116,31 @@ def _shared_rows(batches):
     yield from kept.to_batches(max_chunksize=65536)
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit.
+
+    Two bitmaps differ in at most as many bits as the sets in elements.
+    """
+    bits = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % (64 * BITMAP_WORDS), minlength=64 * BITMAP_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_similar(percent: int):
+    """Whether the bitmaps of sets ``left`` and ``right`` leave it possible that they are similar."""
+    apart = sum(F.bit_count(F.col("left.bitmap")[k].bitwiseXOR(F.col("right.bitmap")[k])) for k in range(BITMAP_WORDS))
+    return apart * (100 + percent) <= (F.col("left.n_shingles") + F.col("right.n_shingles")) * (100 - percent)
+
+
 def _described(width: int):
     def run(batches):
         for batch in slices(batches):
             sets = [shingle_set(text.as_py(), width) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.int64())],
-                ["id", "n_shingles", "set_key"],
+                [
+                    batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(set_key, sets), pa.int64()),
+                    pa.array([bitmap(s) for s in sets], pa.list_(pa.int64())),
+                ],
+                ["id", "n_shingles", "set_key", "bitmap"],
             )
 
     return run
@@ -158,10 +181,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> D
     return saved(joined.mapInArrow(_similar_only(percent), "a bigint, b bigint"))
 
 
-def similar_sets(texts: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
+def similar_sets(texts: DataFrame, sets: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """``(set_key, group)`` for every shingle set that links to another one.
 
-    ``texts`` has one text column.  First each set is compared with the set
+    ``texts`` has one text column, and ``sets`` the key, size and bitmap of
+    each set in it.  First each set is compared with the set
     that shares most signatures within its neighbourhood, which gathers groups
     of near copies; then all remaining pairs between different groups are.
     """
@@ -186,9 +210,12 @@ def similar_sets(texts: DataFrame, percent: int = PERCENT, width: int = SHINGLE_
         "group", F.coalesce("group", "set_key")
     )
     mixed = placed.groupBy("signature").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    placed = saved(placed.join(mixed, "signature", "left_semi").select("signature", "set_key", "group"))
-    left, right = placed.toDF("signature", "a", "left_group"), placed.toDF("signature", "b", "right_group")
-    rest = left.join(right, "signature").where("a < b and left_group <> right_group").select("a", "b").distinct()
+    placed = placed.join(mixed, "signature", "left_semi").select("signature", "set_key", "group")
+    placed = saved(placed.join(sets, "set_key"))
+    rest = placed.alias("left").join(placed.alias("right"), "signature").where(
+        (F.col("left.set_key") < F.col("right.set_key")) & (F.col("left.group") != F.col("right.group")) & _may_be_similar(percent)
+    )
+    rest = rest.select(F.col("left.set_key").alias("a"), F.col("right.set_key").alias("b")).distinct()
     rest = rest.join(spokes, ["a", "b"], "left_anti")
     return connected_components(links.unionByName(_verified(rest, texts, percent, width))).toDF("set_key", "group")
 
@@ -206,8 +233,9 @@ def similar_documents(
     it has no other id.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    described = saved(source.mapInArrow(_described(width), "id bigint, n_shingles bigint, set_key bigint"))
-    groups = similar_sets(source.select("text"), percent, width)
+    described = saved(source.mapInArrow(_described(width), "id bigint, n_shingles bigint, set_key bigint, bitmap array<bigint>"))
+    sets = described.groupBy("set_key").agg(F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"))
+    groups = similar_sets(source.select("text"), sets, percent, width)
     firsts = described.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first_id"))
     firsts = firsts.join(groups, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
     lowest = firsts.groupBy("group").agg(F.min("first_id").alias("component_id"))
