@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from wattlake.llm.tasks import saved
 
 
+# Links that one task handles; few links are not spread over many small files.
+LINKS_PER_TASK = 200_000
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    turned = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return edges.select(F.inline(turned))
 
 
 def _checksum(edges: DataFrame) -> tuple:
@@ -28,6 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while (now := _checksum(edges)) != before:
         before = now
+        edges = edges.coalesce(1 + now[0] // LINKS_PER_TASK)
         # every neighbour above a node moves to the node's smallest neighbour
         pairs = _both_ways(edges)
         lowest = pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))

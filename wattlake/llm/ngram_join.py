@@ -217,7 +217,9 @@ def similar_sets(texts: DataFrame, sets: DataFrame, percent: int = PERCENT, widt
     )
     rest = rest.select(F.col("left.set_key").alias("a"), F.col("right.set_key").alias("b")).distinct()
     rest = rest.join(spokes, ["a", "b"], "left_anti")
-    return connected_components(links.unionByName(_verified(rest, texts, percent, width))).toDF("set_key", "group")
+    # the groups stand for the links that made them
+    links = groups.toDF("a", "b").unionByName(_verified(rest, texts, percent, width))
+    return connected_components(links).toDF("set_key", "group")
 
 
 def similar_documents(
