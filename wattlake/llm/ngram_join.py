@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.components import connected_components
@@ -191,14 +191,13 @@ def similar_sets(texts: DataFrame, sets: DataFrame, percent: int = PERCENT, widt
     """
     row = "signature bigint, set_key bigint, band int, needed int"
     rows = texts.mapInArrow(_signature_rows(percent, width), row).repartition("signature")
-    shared = saved(rows.mapInArrow(_shared_rows, row + ", sets bigint"))
-    # a set may skip common signatures while fewer of them than it needs are common
-    weight = shared.groupBy("set_key", "band").agg(
-        F.count_if(F.col("sets") > COMMON_SETS).alias("common"), F.sum("sets").alias("weight")
-    )
+    shared = rows.mapInArrow(_shared_rows, row + ", sets bigint")
+    # a set may skip common signatures while fewer of them than it needs are common;
+    # a window holds the signatures of one set only
+    own = Window.partitionBy("set_key", "band")
+    shared = shared.withColumn("common", F.count_if(F.col("sets") > COMMON_SETS).over(own)).withColumn("weight", F.sum("sets").over(own))
     shared = saved(
-        shared.join(weight, ["set_key", "band"]).where((F.col("sets") <= COMMON_SETS) | (F.col("common") >= F.col("needed")))
-        .select("signature", "set_key", "band", "needed", "weight", (F.col("sets") > COMMON_SETS).alias("often"))
+        shared.where((F.col("sets") <= COMMON_SETS) | (F.col("common") >= F.col("needed"))).select("signature", "set_key", "weight")
     )
     centres = shared.groupBy("signature").agg(F.max_by("set_key", F.struct("weight", "set_key")).alias("centre"))
     spokes = shared.join(centres, "signature").where("set_key <> centre")
