@@ -202,6 +202,9 @@ def similar_sets(texts: DataFrame, sets: DataFrame, percent: int = PERCENT, widt
     centres = shared.groupBy("signature").agg(F.max_by("set_key", F.struct("weight", "set_key")).alias("centre"))
     spokes = shared.join(centres, "signature").where("set_key <> centre")
     spokes = spokes.select(F.least("set_key", "centre").alias("a"), F.greatest("set_key", "centre").alias("b")).distinct()
+    # whole sets travel only for the pairs that their bitmaps allow
+    left, right = (sets.select(F.col("set_key").alias(key), F.struct("n_shingles", "bitmap").alias(side)) for key, side in (("a", "left"), ("b", "right")))
+    spokes = saved(spokes.join(left, "a").join(right, "b").where(_may_be_similar(percent)).select("a", "b"))
     links = _verified(spokes, texts, percent, width)
     groups = saved(connected_components(links))
 
