@@ -15,13 +15,25 @@ from wattlake.session import checkpoint_root
 BATCH_ROWS = 512
 # A list of keys up to this many rows is broadcast to the tasks that look it up.
 BROADCAST_KEYS = 1_000_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that neither a lost
-    executor nor a later action repeats the work before it."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    executor nor a later action repeats the work before it.
+
+    Nothing reads the shuffle files of that work again, so Spark is told to
+    remove them at once instead of when the driver next collects garbage.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # the setting holds for frames made while it is on
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def lookup_keys(keys: DataFrame) -> DataFrame:
