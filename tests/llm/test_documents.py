@@ -62,6 +62,25 @@ def test_similar_documents_equal_brute_force(spark, texts):
     assert ngram_join.similar_documents(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_similar_sets_share_the_signatures_they_need():
+    rng = np.random.default_rng(9)
+    for size in [*range(2, 60), 125, 126, 500, 1999]:
+        for percent in (80, 90):
+            small = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            # as unlike as the limit allows: by more elements, and by other ones
+            more = np.concatenate((small, rng.integers(0, 1 << 63, size * 100 // percent - size, dtype=np.uint64)))
+            changed = small.copy()
+            n = size * (100 - percent) // (100 + percent)
+            changed[:n] = rng.integers(0, 1 << 63, n, dtype=np.uint64)
+            for other in (more, changed):
+                if set(other.tolist()) == set(small.tolist()):
+                    continue
+                found = [{b: (n, set(h.tolist())) for b, n, h in ngram_join.signatures(np.sort(s), percent)} for s in (small, other)]
+                assert any(
+                    len(found[0][b][1] & found[1][b][1]) >= max(found[0][b][0], found[1][b][0]) for b in found[0].keys() & found[1].keys()
+                ), (size, percent)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 120)] + [(7, 7), (200, 300), (300, 200)]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()

@@ -4,7 +4,9 @@ Signatures follow the PartEnum scheme.  Two sets of sizes s and t with a
 Jaccard similarity of at least g differ in at most (s + t)(1 - g)/(1 + g)
 elements.  The shingle domain is therefore cut into more partitions than that
 number, so similar sets agree on whole partitions, and the hash of a set's
-content in one partition is a signature that similar sets share.
+content in one partition is a signature that similar sets share.  Subsets of
+one partition need the fewest signatures.  A small set differs less from its
+partners than the largest of its band, so it signs the first partitions only.
 
 Unlike sets share signatures too.  Before such a pair becomes a row, bitmaps of
 the two sets give a lower bound of their difference, which rules most out.
@@ -36,13 +38,18 @@ BITMAP_WORDS = 8
 
 @lru_cache(maxsize=None)
 def _size_bands(percent: int, longest: int) -> tuple[int, ...]:
-    """The greatest size of each band, each about 1/g times the one before."""
+    """The greatest size of each band, each about 1/g^2 times the one before."""
     tops = [1]
     while tops[-1] < longest:
-        tops.append(max(tops[-1] + 1, tops[-1] * 100 // percent))
+        tops.append(max(tops[-1] + 1, tops[-1] * 10000 // percent**2))
     return tuple(tops)
 
 
+def _apart(size: int, other: int, percent: int) -> int:
+    """In how many elements similar sets of two sizes differ at most."""
+    return (size + other) * (100 - percent) // (100 + percent)
+
+
 def signatures(shingles: np.ndarray, percent: int = PERCENT) -> list[tuple[int, int, np.ndarray]]:
     """``(band, needed, hashes)`` for each size band that a set takes part in.
 
@@ -59,18 +66,24 @@ def signatures(shingles: np.ndarray, percent: int = PERCENT) -> list[tuple[int,
     found = []
     for band in range(first, last + 1):
         top = int(tops[band])
-        apart = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
+        most = _apart(top, top * 100 // percent, percent)
+        # how far this set is from a similar one: a larger one, or one at the top of a lower band
+        apart = _apart(size, size * 100 // percent if band == last else top, percent)
         if not apart:
             continue  # only equal sets are similar here, and those share a key
-        parts = apart + 2 + int(SPARE * apart)
+        spare = 1 + int(SPARE * most)
+        parts = most + 1 + spare
         part = (shingles % np.uint64(parts)).astype(np.int64)
         sums = np.full(parts, band, np.uint64)
         np.add.at(sums, part, mix(shingles + np.uint64(band)))
         sums = mix(sums + np.arange(parts, dtype=np.uint64))
-        filled = np.bincount(part, minlength=parts) > 0
-        needed = int(filled.sum()) - apart
-        # with too many empty partitions, agreeing on an empty one counts too
-        found.append((band, max(needed, 1), sums[filled] if needed > 0 else sums))
+        filled = np.flatnonzero(np.bincount(part, minlength=parts))
+        if len(filled) > apart:
+            # of two similar sets, the one that signs fewer partitions agrees with the other on all but ``apart``
+            filled = filled[:apart + spare]
+            found.append((band, len(filled) - apart, sums[filled]))
+        else:
+            found.append((band, 1, sums))  # agreeing on an empty partition counts too
     return found
 
 
