@@ -159,24 +159,23 @@ def _described(width: int):
     return run
 
 
-def _keyed_sets(width: int):
+def _keyed_texts(width: int):
     def run(batches):
         for batch in slices(batches):
-            sets = [shingle_set(text.as_py(), width) for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(map(set_key, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                ["set_key", "shingles"],
-            )
+            keys = [set_key(shingle_set(text.as_py(), width)) for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column(0)], ["set_key", "text"])
 
     return run
 
 
-def _similar_only(percent: int):
+def _similar_only(percent: int, width: int):
     def run(batches):
+        # pairs of one set often follow each other
+        shingles = lru_cache(maxsize=2)(lambda text: shingle_set(text, width))
         for batch in slices(batches):
             keep = []
-            for left, right in zip(batch.column("left_set"), batch.column("right_set")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+            for left, right in zip(batch.column("left_text"), batch.column("right_text")):
+                a, b = shingles(left.as_py()), shingles(right.as_py())
                 both = common(a, b)
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -185,13 +184,16 @@ def _similar_only(percent: int):
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
-    """The pairs of set keys ``(a, b)`` whose sets are similar, compared exactly."""
+    """The pairs of set keys ``(a, b)`` whose sets are similar, compared exactly.
+
+    A text of each set travels instead of its hashes, which do not compress.
+    """
     pairs = saved(pairs)
     keys = lookup_keys(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
-    sets = texts.mapInArrow(_keyed_sets(width), "set_key bigint, shingles binary").join(keys, "set_key", "left_semi")
-    sets = saved(sets.groupBy("set_key").agg(F.first("shingles").alias("shingles")))
-    joined = pairs.join(sets.toDF("a", "left_set"), "a").join(sets.toDF("b", "right_set"), "b")
-    return saved(joined.mapInArrow(_similar_only(percent), "a bigint, b bigint"))
+    keyed = texts.toDF("text").mapInArrow(_keyed_texts(width), "set_key bigint, text string").join(keys, "set_key", "left_semi")
+    keyed = saved(keyed.groupBy("set_key").agg(F.first("text").alias("text")))
+    joined = pairs.join(keyed.toDF("a", "left_text"), "a").join(keyed.toDF("b", "right_text"), "b")
+    return saved(joined.mapInArrow(_similar_only(percent, width), "a bigint, b bigint"))
 
 
 def similar_sets(texts: DataFrame, sets: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -215,7 +217,7 @@ def similar_sets(texts: DataFrame, sets: DataFrame, percent: int = PERCENT, widt
     centres = shared.groupBy("signature").agg(F.max_by("set_key", F.struct("weight", "set_key")).alias("centre"))
     spokes = shared.join(centres, "signature").where("set_key <> centre")
     spokes = spokes.select(F.least("set_key", "centre").alias("a"), F.greatest("set_key", "centre").alias("b")).distinct()
-    # whole sets travel only for the pairs that their bitmaps allow
+    # whole texts travel only for the pairs that their bitmaps allow
     left, right = (sets.select(F.col("set_key").alias(key), F.struct("n_shingles", "bitmap").alias(side)) for key, side in (("a", "left"), ("b", "right")))
     spokes = saved(spokes.join(left, "a").join(right, "b").where(_may_be_similar(percent)).select("a", "b"))
     links = _verified(spokes, texts, percent, width)
