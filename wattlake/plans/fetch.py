@@ -158,11 +158,17 @@ def radiation_requests(locations: DataFrame, start: str, end: str, window_days:
         F.col("s").cast("string").alias("start_date"),
         F.least(F.date_add("s", window_days - 1), F.lit(end).cast("date")).cast("string").alias("end_date"),
     )
+    return radiation_window_requests(w, api)
+
+
+def radiation_window_requests(windows: DataFrame, api: str = RADIATION_API) -> DataFrame:
+    """One request per row of ``windows``: a location with its ``start_date``
+    and ``end_date``, in UTC."""
     url = F.format_string(
         f"{api}?latitude=%s&longitude=%s&start_date=%s&end_date=%s&hourly={RADIATION_VARIABLES}&timezone=UTC",
         F.col("latitude").cast("string"), F.col("longitude").cast("string"), F.col("start_date"), F.col("end_date"),
     )
-    return _request_ids(w.withColumn("url", url))
+    return _request_ids(windows.withColumn("url", url))
 
 
 HOURLY_SCHEMA = "struct<" + ",".join(
