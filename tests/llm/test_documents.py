@@ -109,6 +109,17 @@ def test_similar_vectors_are_found(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k in range(900, 905))
 
 
+def test_links_within_a_large_group_are_found(spark):
+    rng = np.random.default_rng(11)
+    units = rng.normal(size=(6000, 64))
+    units[:2000] = units[0] + rng.normal(size=(2000, 64)) * 0.22  # a third of the rows are near copies
+    vectors = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(units)], "vec_id bigint, embedding array<double>, label int")
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    links = (units @ units.T >= 0.93).sum() - len(units)
+    found = vector_neighbours.similar_vectors(vectors).agg(F.sum("n_links")).first()[0]
+    assert links >= found >= 0.9 * links > 0
+
+
 def test_benchmark_passages_and_offsets(spark):
     items = [(1, "a b c d e f g h i j k l"), (2, "Short one"), (3, None), (4, "...")]
     docs = {1: "x! A, b; c d e f g h i j k l z", 2: "a b c d e f g h i", 3: "é the SHORT-one", 4: None, 5: ""}

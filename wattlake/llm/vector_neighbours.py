@@ -27,6 +27,11 @@ SHARED = 2
 # Vectors of one pivot list that a task compares with each other at once.
 BLOCK_ROWS = 1024
 LEAST_PIVOTS = 64
+# No two pivots are closer than this, or the members of a large group of near
+# copies would each name other pivots out of many that lie equally near.
+PIVOT_COSINE = 0.8
+# Vectors looked at for each pivot wanted.
+CANDIDATES = 4
 
 
 def _unit(values: list | None) -> np.ndarray | None:
@@ -40,6 +45,19 @@ def _unit(values: list | None) -> np.ndarray | None:
     return vector / np.linalg.norm(vector)
 
 
+def spread_out(units: np.ndarray, count: int, closest: float = PIVOT_COSINE) -> np.ndarray:
+    """The first ``count`` rows that are not close to a row taken before."""
+    taken, size = np.empty((min(count, len(units)), units.shape[1])), 0
+    for start in range(0, len(units), 1024):
+        part = units[start:start + 1024]
+        free = (part @ taken[:size].T < closest).all(axis=1)
+        for k in range(len(part)):
+            if free[k] and size < len(taken):
+                taken[size], size = part[k], size + 1
+                free &= part @ part[k] < closest
+    return taken[:size]
+
+
 def _described(pivots: dict[int, np.ndarray], nearest: int):
     """Rows ``(id, label, unit, near)``; ``near`` names the nearest pivots in order."""
 
@@ -134,9 +152,9 @@ def similar_vectors(
     count = max(LEAST_PIVOTS, math.isqrt(source.count()))
     pivots: dict[int, np.ndarray] = {}
     for (width,) in usable.select(F.size("vector")).distinct().collect():
-        chosen = usable.where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id").select("vector").limit(count)
+        chosen = usable.where(F.size("vector") == width).orderBy(F.xxhash64("id"), "id").select("vector").limit(CANDIDATES * count)
         units = [u for row in chosen.collect() if (u := _unit(row.vector)) is not None]
-        pivots[width] = np.stack(units) if units else np.eye(1, max(width, 1))
+        pivots[width] = spread_out(np.stack(units), count) if units else np.eye(1, max(width, 1))
     described = saved(usable.mapInArrow(
         _described(pivots, nearest), "id bigint, label int, unit binary, near array<int>"
     ))
