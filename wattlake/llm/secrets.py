@@ -25,13 +25,21 @@ class Rule(NamedTuple):
 _NAMED = "(" + "|".join(map(either_case, ("password", "passwd", "secret", "token", "apikey", "api_key"))) + ")"
 _ASSIGNED = _NAMED + "[\"']?\\x20*[:=]\\x20*[\"']?[A-Za-z0-9+/_.=-]"
 _KEY_HEADER = "-----BEGIN [A-Z ]*PRIVATE KEY-----"
+# The rest of a key file: all up to its last line or, where that is missing,
+# fields such as "DEK-Info: ...", long runs of base64 and one shorter run.
+_KEY_GAP = r"[\x20\t\r\n\\\"']+"
+_KEY_REST = (
+    "(([^-]|-{1,4}[^-])*-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(\r?\n[A-Za-z-]+:[^\r\n]*)*({_KEY_GAP}[A-Za-z0-9+/=]{{16,}})+({_KEY_GAP}[A-Za-z0-9+/=]+)?)?"
+)
+_KEY = _KEY_HEADER + _KEY_REST
 _WEB_TOKEN = r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"
 
 RULES = (
     Rule("assign", _ASSIGNED + "+", _ASSIGNED + "{6,}"),  # a name, a sign and a value of 6 or more
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{16,}"),  # cloud access key ids
     Rule("hex", "[0-9a-f]+", "[0-9a-f]{24,}"),  # long hexadecimal strings
-    Rule("private_key", _KEY_HEADER, _KEY_HEADER),  # headers of key files
+    Rule("private_key", _KEY, _KEY),  # key files, whole or cut off
     Rule("web_token", _WEB_TOKEN, _WEB_TOKEN),  # signed web tokens
 )
 
