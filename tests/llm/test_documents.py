@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,6 +143,41 @@ def test_repeated_passages_between_documents(spark):
     assert all(docs[k][s.start:s.end] in passage for k in found for s in found[k].repeated)
 
 
+@pytest.mark.parametrize("block", [3, passages.BLOCK_PIECES])
+def test_similar_pieces_link_beside_an_unlike_smaller_one(spark, block):
+    # pieces 1 and 4-8 are unlike all others; 2 and 3 differ in two of 20 shingles
+    rows = {k: np.arange(20, dtype=np.uint32) + 100 * k for k in (1, 2, 4, 5, 6, 7, 8)}
+    rows[3] = np.concatenate((rows[2][2:], [7, 8])).astype(np.uint32)
+    members = spark.createDataFrame([(9, k, 1) for k in rows], "band bigint, piece bigint, smallest bigint")
+    contents = spark.createDataFrame([(k, bytearray(v.tobytes())) for k, v in rows.items()], "piece bigint, shingles binary")
+    groups = spark.createDataFrame([], "piece bigint, group bigint")
+    links = passages._remaining_links(members, groups, contents, 0.8, block).collect()
+    assert {frozenset(link) for link in links} == {frozenset((2, 3))}
+
+
+def test_variants_of_a_passage_form_one_group(spark):
+    rng = random.Random(12)
+    base, docs = prose(rng, 24).split(), {}
+    for k in range(1, 151):  # up to three words differ at each end
+        low, high = rng.randint(0, 3), rng.randint(0, 3)
+        docs[k] = " ".join([prose(rng, 1) for _ in range(low)] + base[low:24 - high] + [prose(rng, 1) for _ in range(high)])
+    sets = {k: shingle_set(text) for k, text in docs.items()}
+    bands = {}
+    for batch in passages._band_rows(passages.tuned_bands(), 2)([pa.record_batch([pa.array(docs.values())], ["text"])]):
+        for band, piece in zip(*(column.to_pylist() for column in batch.columns)):
+            bands.setdefault(band, set()).add(piece)
+    names = {int(passages._keys(passages.pieces(text)[0])[0]): k for k, text in docs.items()}
+    partners = set()
+    for held in bands.values():
+        held = [names[piece] for piece in held]
+        for a in held:
+            both = {b: common(sets[a], sets[b]) for b in held if b != a}
+            if any(n >= 0.8 * (len(sets[a]) + len(sets[b]) - n) for b, n in both.items()):
+                partners.add(a)
+    found = {r.doc_id for r in passages.repeated_passages(_docs(spark, docs)).collect()}
+    assert found >= partners and len(partners) > 50
+
+
 def test_secrets_of_odd_rows(spark):
     docs = {1: "é token=abcdefgh", 2: None, 3: ""}  # made up
     found = {r.doc.doc_id: r for r in secrets.scan_secrets(_docs(spark, docs)).collect()}

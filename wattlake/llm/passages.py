@@ -22,6 +22,8 @@ PASSAGE_WORDS = 50
 PIECE_WORDS = 24
 SIMILARITY = 0.8
 RECALL = 0.95
+# Pieces of one band that a task compares with each other at once.
+BLOCK_PIECES = 256
 
 
 def tuned_bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = 2) -> int:
@@ -117,8 +119,8 @@ def _band_rows(bands: int, rows_each: int):
     return run
 
 
-def _band_pairs(batches):
-    """``(a, b)``: each piece of a band beside the smallest piece there, for a whole partition."""
+def _band_members(batches):
+    """``(band, piece, smallest)``: the pieces of bands that hold several, for a whole partition."""
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
         return
@@ -126,11 +128,13 @@ def _band_pairs(batches):
     band, piece = (table.column(k).to_numpy() for k in range(2))
     order = np.lexsort((piece, band))
     band, piece = band[order], piece[order]
-    first = np.concatenate(([True], band[1:] != band[:-1]))
-    smallest = piece[first][np.cumsum(first) - 1]
-    other = smallest != piece
-    pairs = pa.table([pa.array(smallest[other]), pa.array(piece[other])], ["a", "b"])
-    yield from pairs.to_batches(max_chunksize=65536)
+    new = np.concatenate(([True], (band[1:] != band[:-1]) | (piece[1:] != piece[:-1])))
+    band, piece = band[new], piece[new]
+    first = np.flatnonzero(np.concatenate(([True], band[1:] != band[:-1])))
+    sizes = np.diff(np.concatenate((first, [len(band)])))
+    smallest, several = np.repeat(piece[first], sizes), np.repeat(sizes > 1, sizes)
+    members = pa.table([pa.array(c[several]) for c in (band, piece, smallest)], ["band", "piece", "smallest"])
+    yield from members.to_batches(max_chunksize=65536)
 
 
 def _contents(batches):
@@ -157,6 +161,61 @@ def _alike(similarity: float):
     return run
 
 
+def alike_rows(left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the shingle sets in equal rows of two arrays are similar; rows are sorted."""
+    new = [np.hstack((np.ones((len(x), 1), bool), x[:, 1:] != x[:, :-1])) for x in (left, right)]
+    both = ((left[:, :, None] == right[:, None, :]).any(axis=2) & new[0]).sum(axis=1)
+    return both >= similarity * (new[0].sum(axis=1) + new[1].sum(axis=1) - both)
+
+
+def _block_links(similarity: float):
+    """``(a, b)``: similar pieces of different groups within each block pair of a whole partition."""
+
+    def run(batches):
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        table = table.sort_by([(name, "ascending") for name in ("band", "left", "right")])
+        band, left, right, block, piece, group = (
+            table.column(name).to_numpy() for name in ("band", "left", "right", "block", "piece", "group")
+        )
+        shingles = np.frombuffer(b"".join(table.column("shingles").to_pylist()), np.uint32).reshape(len(piece), -1)
+        shingles = np.sort(shingles, axis=1)
+        new = (band[1:] != band[:-1]) | (left[1:] != left[:-1]) | (right[1:] != right[:-1])
+        edges = np.concatenate(([0], np.flatnonzero(new) + 1, [len(piece)]))
+        for start, end in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            own = block[start:end]
+            first, second = (start + np.flatnonzero(own == side[start]) for side in (left, right))
+            for k in range(0, len(first), 64):
+                part = first[k:k + 64]
+                a, b = np.nonzero(group[part][:, None] != group[second])
+                a, b = part[a], second[b]
+                if left[start] == right[start]:
+                    a, b = a[a < b], b[a < b]
+                if not len(a):
+                    continue
+                kept = alike_rows(shingles[a], shingles[b], similarity)
+                if kept.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(piece[a[kept]]), pa.array(piece[b[kept]])], ["a", "b"])
+
+    return run
+
+
+def _remaining_links(members: DataFrame, groups: DataFrame, contents: DataFrame, similarity: float, block: int) -> DataFrame:
+    """Links between pieces that share a band but no group yet; a large band is dealt out in blocks."""
+    placed = members.join(groups, "piece", "left").select("band", "piece", F.coalesce("group", "piece").alias("group"))
+    mixed = placed.groupBy("band").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.ceil(F.count("*") / block).cast("int").alias("blocks")
+    )
+    placed = placed.join(mixed.where("low < high").select("band", "blocks"), "band").join(contents, "piece")
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("piece"), F.col("blocks")).cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    placed = placed.select("band", "left", "right", "block", "piece", "group", "shingles")
+    return placed.repartition("band", "left", "right").mapInArrow(_block_links(similarity), "a bigint, b bigint")
+
+
 def _merge(spans):
     """Overlapping ``(start, end)`` structs of a sorted array joined into one."""
     empty = F.array().cast("array<struct<start: bigint, end: bigint>>")
@@ -184,14 +243,18 @@ def repeated_passages(
     source = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
     texts, two = source.select("text"), 2
     bands = texts.mapInArrow(_band_rows(tuned_bands(similarity, recall, two), two), "band bigint, piece bigint")
-    # pieces of a band are compared with its smallest one; equal pieces share a key and need no comparison
-    pairs = saved(bands.repartition("band").mapInArrow(_band_pairs, "a bigint, b bigint").distinct())
-    keys = lookup_keys(pairs.select(F.explode(F.array("a", "b")).alias("piece")).distinct())
+    # pieces of a band are first compared with its smallest one; equal pieces share a key and need no comparison
+    members = saved(bands.repartition("band").mapInArrow(_band_members, "band bigint, piece bigint, smallest bigint"))
+    pairs = members.where("smallest <> piece").select(F.col("smallest").alias("a"), F.col("piece").alias("b")).distinct()
+    keys = lookup_keys(members.select("piece").distinct())
     contents = texts.mapInArrow(_contents, "piece bigint, shingles binary").join(keys, "piece", "left_semi")
-    contents = contents.groupBy("piece").agg(F.first("shingles").alias("shingles"))
+    contents = saved(contents.groupBy("piece").agg(F.first("shingles").alias("shingles")))
     compared = pairs.join(contents.toDF("a", "left"), "a").join(contents.toDF("b", "right"), "b")
     links = compared.mapInArrow(_alike(similarity), "a bigint, b bigint")
     groups = saved(connected_components(links).toDF("piece", "group"))
+    # then with the others there that are not in its group; the groups stand for the links that made them
+    links = groups.toDF("a", "b").unionByName(_remaining_links(members, groups, contents, similarity, BLOCK_PIECES))
+    groups = saved(connected_components(links).toDF("piece", "group"))
 
     places = source.mapInArrow(_places, "piece bigint, id bigint, start bigint, end bigint")
     places = places.join(groups, "piece", "left").withColumn("group", F.coalesce("group", "piece"))
