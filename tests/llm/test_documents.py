@@ -178,6 +178,25 @@ def test_variants_of_a_passage_form_one_group(spark):
     assert found >= partners and len(partners) > 50
 
 
+def test_repeated_passages_are_reported_whole(spark):
+    rng = random.Random(13)
+    docs, places = {}, {}
+    for k in range(20):
+        passage = "é " + prose(rng, 50 + 5 * k)
+        for number in (2 * k + 1, 2 * k + 2):
+            before = prose(rng, 40) + f" {number} "
+            docs[number] = f"{before}{passage} x{number} {prose(rng, 30)}"
+            places[number] = [(len(before), len(before) + len(passage))]
+    found = {r.doc_id: r for r in passages.repeated_passages(_docs(spark, docs)).collect()}
+    assert found.keys() == places.keys()
+    for k, row in found.items():
+        (span,), ((start, end),) = row.repeated, places[k]
+        assert span.start <= start and end <= span.end
+        # a piece at the edge may be similar without being equal: two of its words may differ
+        assert len(docs[k][span.start:start].split() + docs[k][end:span.end].split()) <= 2
+        assert row.removed == (row.repeated if k % 2 == 0 else [])
+
+
 def test_secrets_of_odd_rows(spark):
     docs = {1: "é token=abcdefgh", 2: None, 3: ""}  # made up
     found = {r.doc.doc_id: r for r in secrets.scan_secrets(_docs(spark, docs)).collect()}

@@ -76,20 +76,20 @@ def _keys(rows: np.ndarray) -> np.ndarray:
 
 
 def _places(batches):
-    """``(piece, id, start, end)`` of every piece, places in characters."""
+    """``(piece, id, copy, start, end)`` of every piece, places in characters."""
     for batch in slices(batches):
-        columns = [[], [], [], []]
-        for number, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        columns = [[], [], [], [], []]
+        for number, text, copy in zip(*(batch.column(k).to_pylist() for k in range(3))):
             rows, starts, ends = pieces(text)
             if number is None or not len(rows):
                 continue
             data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
             characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-            for column, values in zip(columns, (_keys(rows), np.full(len(rows), number), characters[starts], characters[ends])):
+            for column, values in zip(columns, (_keys(rows), np.full(len(rows), number), np.full(len(rows), copy), characters[starts], characters[ends])):
                 column.append(values)
         if columns[0]:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c), pa.int64()) for c in columns], ["piece", "id", "start", "end"]
+                [pa.array(np.concatenate(c), pa.int64()) for c in columns], ["piece", "id", "copy", "start", "end"]
             )
 
 
@@ -216,6 +216,74 @@ def _remaining_links(members: DataFrame, groups: DataFrame, contents: DataFrame,
     return placed.repartition("band", "left", "right").mapInArrow(_block_links(similarity), "a bigint, b bigint")
 
 
+def _surroundings(batches):
+    """Each found piece of a text with the words around it, the nearest first.
+
+    ``before`` and ``after`` hold word hashes, ``starts`` and ``ends`` where a
+    passage that reaches so far begins and ends.  A repeated passage goes on
+    for less than ``PASSAGE_WORDS`` words beyond its outermost piece, or there
+    would be another.
+    """
+    for batch in slices(batches, 64):
+        rows = []
+        for number, text, spans in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            data = text.encode("utf-8", "surrogatepass")
+            words = find_words(lower_bytes(text))
+            characters = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
+            starts, ends = characters[words.starts], characters[words.ends]
+            hashes = words.hashes.astype(np.uint32).view(np.int32)
+            for span in spans:
+                i, j = np.searchsorted(starts, span["start"]), np.searchsorted(ends, span["end"]) + 1
+                low = max(0, i - PASSAGE_WORDS)
+                rows.append((
+                    span["group"], span["piece"], span["first"], number, span["start"], span["end"],
+                    hashes[low:i][::-1], starts[low:i][::-1], hashes[j:j + PASSAGE_WORDS], ends[j:j + PASSAGE_WORDS],
+                ))
+        if rows:
+            kinds = [pa.int64()] * 6 + [pa.list_(pa.int32())] * 4
+            names = ["group", "piece", "first", "id", "start", "end", "before", "starts", "after", "ends"]
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
+
+
+def _agreeing(own: str, other: str):
+    """How many words of two lists are equal from their beginning on."""
+    differs = F.array_position(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), F.lit(False))
+    return F.when(differs == 0, F.size(own)).otherwise(differs - 1).cast("int")
+
+
+def _extended(found: DataFrame, source: DataFrame) -> DataFrame:
+    """The found pieces, each as long as its text equals that of the kept copy.
+
+    The kept copy is the equal piece in the first document of the group or,
+    where that has none, another piece of the group there.  It reaches as far
+    as any other document agrees with it.
+    """
+    spans = found.groupBy("id", "copy").agg(F.collect_list(F.struct("group", "piece", "first", "start", "end")).alias("spans"))
+    texts = source.dropDuplicates(["id", "copy"]).join(spans, ["id", "copy"]).select("id", "text", "spans")
+    around = saved(texts.mapInArrow(
+        _surroundings,
+        "group bigint, piece bigint, first bigint, id bigint, start bigint, end bigint, "
+        "before array<int>, starts array<int>, after array<int>, ends array<int>",
+    ))
+    kept = around.where("id = first").groupBy("group", "piece").agg(
+        F.min_by(F.struct("piece", "before", "after"), F.struct("start", "end")).alias("equal")
+    )
+    other = kept.groupBy("group").agg(F.min_by("equal", "piece").alias("other"))
+    placed = around.join(kept, ["group", "piece"], "left").join(other, "group")
+    placed = placed.withColumn("kept", F.coalesce("equal", "other")).select(
+        "group", "id", "first", "start", "end", "starts", "ends", F.col("kept.piece").alias("kept"),
+        _agreeing("before", "kept.before").alias("back"), _agreeing("after", "kept.after").alias("on"),
+    )
+    reach = placed.where("id <> first").groupBy("group", "kept").agg(F.max("back").alias("most_back"), F.max("on").alias("most_on"))
+    placed = placed.join(reach, ["group", "kept"], "left")
+    own = F.col("id") == F.col("first")
+    back = F.when(own, F.least("back", F.coalesce("most_back", F.lit(0)))).otherwise(F.col("back"))
+    on = F.when(own, F.least("on", F.coalesce("most_on", F.lit(0)))).otherwise(F.col("on"))
+    start = F.coalesce(F.get("starts", back - 1).cast("bigint"), "start")
+    end = F.coalesce(F.get("ends", on - 1).cast("bigint"), "end")
+    return placed.select("id", "group", F.struct(start.alias("start"), end.alias("end")).alias("span"), (~own).alias("extra"))
+
+
 def _merge(spans):
     """Overlapping ``(start, end)`` structs of a sorted array joined into one."""
     empty = F.array().cast("array<struct<start: bigint, end: bigint>>")
@@ -241,6 +309,7 @@ def repeated_passages(
     without an id have no row; rows that repeat an id count as one document.
     """
     source = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
+    source = source.withColumn("copy", F.xxhash64("text"))  # rows that repeat an id may differ in their text
     texts, two = source.select("text"), 2
     bands = texts.mapInArrow(_band_rows(tuned_bands(similarity, recall, two), two), "band bigint, piece bigint")
     # pieces of a band are first compared with its smallest one; equal pieces share a key and need no comparison
@@ -256,11 +325,11 @@ def repeated_passages(
     links = groups.toDF("a", "b").unionByName(_remaining_links(members, groups, contents, similarity, BLOCK_PIECES))
     groups = saved(connected_components(links).toDF("piece", "group"))
 
-    places = source.mapInArrow(_places, "piece bigint, id bigint, start bigint, end bigint")
+    places = source.mapInArrow(_places, "piece bigint, id bigint, copy bigint, start bigint, end bigint")
     places = places.join(groups, "piece", "left").withColumn("group", F.coalesce("group", "piece"))
-    places = saved(places.select("group", "id", "start", "end").repartition("group"))
+    places = saved(places.select("group", "piece", "id", "copy", "start", "end").repartition("group"))
     shared = places.groupBy("group").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    found = places.join(shared, "group").select("id", "group", F.struct("start", "end").alias("span"), (F.col("id") > F.col("first")).alias("extra"))
+    found = _extended(places.join(shared, "group"), source)
     found = found.groupBy("id").agg(
         F.collect_set("span").alias("repeated"), F.collect_set(F.when(F.col("extra"), F.col("span"))).alias("removed"),
         F.count_distinct("group").alias("n_groups"),
