@@ -13,11 +13,14 @@ from wattlake.llm import (
     decontamination,
     html_text,
     line_quality,
+    manifest,
     mixing,
     ngram_join,
     passages,
     secrets,
+    token_alignment,
     token_counts,
+    top_products,
     toxicity,
     vector_neighbours,
 )
@@ -105,3 +108,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links and the group of every embedding."""
     return vector_neighbours.similar_vectors(read_input(spark, data_dir, "embeddings"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hash tree over all documents, and whether each one still fits it.
+
+    One document in seven is checked with a changed length, as if someone had
+    tampered with it since.
+    """
+    docs = read_input(spark, data_dir, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    values = {c: F.col(c) for c in docs.columns}
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    now = F.when(tampered, manifest.row_digest(*(values | {"n_chars": F.col("n_chars") + 1}).values()))
+    leaves = docs.select("doc_id", "lang", manifest.row_digest(*values.values()).alias("leaf"), now.alias("now"))
+    proved = manifest.build_manifest(leaves, "lang", "doc_id", "leaf").withColumn("now", F.coalesce("now", "leaf"))
+    text = lambda name: F.lower(F.hex(name)).alias(name)
+    return manifest.fold_proofs(proved, "now").select(
+        "doc_id", "leaf", text("subroot"), text("root"), manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.lower(F.hex("root"))).alias("verified"),
+    )
+
+
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.align_tokens(read_input(spark, data_dir, "documents"))
+
+
+def best_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings of the greatest inner product with every fiftieth one."""
+    vectors = read_input(spark, data_dir, "embeddings")
+    return top_products.top_products(vectors, vectors.where("vec_id % 50 = 0"))
