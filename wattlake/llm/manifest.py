@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,11 +61,11 @@ def _numbered(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     return found.select(*rows.columns, (F.col("place") + F.col("shift")).alias("at"), "size")
 
 
-def _grow(digests: np.ndarray, size: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+def _grow(digests: np.ndarray, size: int, height: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The levels above some neighbouring nodes of a tree whose current level has
     ``size`` nodes, and the states after each parent's first child."""
     levels, states = [digests], []
-    for _ in range(min(BAND_LEVELS, (size - 1).bit_length())):
+    for _ in range(min(height, (size - 1).bit_length())):
         left, right = levels[-1][:, 0::2], levels[-1][:, 1::2]
         both = right.shape[1]
         states.append(H.absorb_digest(H.start(left.shape[1]), left))
@@ -78,23 +79,27 @@ def _in_order(nodes: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return nodes, H.from_bytes(b"".join(nodes.column("digest").to_pylist()))
 
 
-def _parent(nodes: pa.Table) -> pa.Table:
+def _parent(height: int):
     """The node that a band of levels makes of its lowest nodes."""
-    nodes, digests = _in_order(nodes)
-    size = nodes.column("size")[0].as_py()
-    top = _grow(digests, size)[0][-1]
-    return pa.table({
-        "tree": nodes.column("tree").slice(0, 1),
-        "at": pa.array([nodes.column("at")[0].as_py() >> BAND_LEVELS], pa.int64()),
-        "size": pa.array([-(-size >> BAND_LEVELS)], pa.int64()),
-        "digest": pa.array([H.to_bytes(top)[0].tobytes()], _BINARY),
-    })
+
+    def make(nodes: pa.Table) -> pa.Table:
+        nodes, digests = _in_order(nodes)
+        size = nodes.column("size")[0].as_py()
+        top = _grow(digests, size, height)[0][-1]
+        return pa.table({
+            "tree": nodes.column("tree").slice(0, 1),
+            "at": pa.array([nodes.column("at")[0].as_py() >> height], pa.int64()),
+            "size": pa.array([-(-size >> height)], pa.int64()),
+            "digest": pa.array([H.to_bytes(top)[0].tobytes()], _BINARY),
+        })
+
+    return make
 
 
 def _column(values: np.ndarray, known: np.ndarray) -> pa.Array:
     """Rows of 32 bytes, null where not ``known``."""
     fixed = pa.Array.from_buffers(pa.binary(32), len(values), [None, pa.py_buffer(np.ascontiguousarray(values))])
-    return pa.compute.if_else(pa.array(known), fixed.cast(_BINARY), pa.scalar(None, _BINARY))
+    return pc.if_else(pa.array(known), fixed.cast(_BINARY), pa.scalar(None, _BINARY))
 
 
 def _steps(levels: list[np.ndarray], states: list[np.ndarray]) -> pa.Array:
@@ -117,42 +122,46 @@ def _steps(levels: list[np.ndarray], states: list[np.ndarray]) -> pa.Array:
     )
 
 
-def _prove(nodes: pa.Table, above: pa.Table) -> pa.Table:
+def _prove(height: int):
     """Proofs of the lowest nodes of a band, from the proof of its top."""
-    nodes, digests = _in_order(nodes)
-    levels, states = _grow(digests, nodes.column("size")[0].as_py())
-    count, height = len(nodes), len(states)
-    rest = above.column("proof").combine_chunks().flatten().cast(_STEP)
-    steps = pa.concat_arrays([_steps(levels, states), rest])
-    own = np.arange(count * height).reshape(count, height)
-    order = np.hstack((own, np.tile(count * height + np.arange(len(rest)), (count, 1))))
-    proof = pa.ListArray.from_arrays(
-        pa.array(np.arange(count + 1) * order.shape[1], pa.int32()), steps.take(pa.array(order.ravel()))
-    )
-    once = pa.array(np.zeros(count, np.int64))
-    return nodes.drop_columns(["size"]).append_column("proof", proof).append_column("subroot", above.column("subroot").take(once)).append_column(
-        "root", above.column("root").take(once)
-    )
-
 
-def _bands(nodes: DataFrame) -> list[DataFrame]:
+    def make(nodes: pa.Table, above: pa.Table) -> pa.Table:
+        nodes, digests = _in_order(nodes)
+        levels, states = _grow(digests, nodes.column("size")[0].as_py(), height)
+        count, own_steps = len(nodes), len(states)
+        rest = above.column("proof").combine_chunks().flatten().cast(_STEP)
+        steps = pa.concat_arrays([_steps(levels, states), rest])
+        own = np.arange(count * own_steps).reshape(count, own_steps)
+        order = np.hstack((own, np.tile(count * own_steps + np.arange(len(rest)), (count, 1))))
+        proof = pa.ListArray.from_arrays(
+            pa.array(np.arange(count + 1) * order.shape[1], pa.int32()), steps.take(pa.array(order.ravel()))
+        )
+        once = pa.array(np.zeros(count, np.int64))
+        return nodes.drop_columns(["size"]).append_column("proof", proof).append_column("subroot", above.column("subroot").take(once)).append_column(
+            "root", above.column("root").take(once)
+        )
+
+    return make
+
+
+def _bands(nodes: DataFrame, height: int) -> list[DataFrame]:
     """The nodes ``(tree, at, size, digest)`` at the foot of each band, up to one per tree."""
     kind = nodes.schema["tree"].dataType.simpleString()
     bands = [nodes]
     while True:
         low = bands[-1].select("tree", "at", "size", "digest")
-        above = low.groupBy("tree", F.shiftright("at", BAND_LEVELS))
-        bands.append(saved(above.applyInArrow(_parent, f"tree {kind}, at bigint, size bigint, digest binary")))
+        above = low.groupBy("tree", F.shiftright("at", height))
+        bands.append(saved(above.applyInArrow(_parent(height), f"tree {kind}, at bigint, size bigint, digest binary")))
         if (bands[-1].agg(F.max("size")).first()[0] or 0) <= 1:
             return bands
 
 
-def _descend(bands: list[DataFrame], above: DataFrame) -> DataFrame:
+def _descend(bands: list[DataFrame], above: DataFrame, height: int) -> DataFrame:
     """Proofs of the lowest band's nodes, from those of the trees' tops."""
     for nodes in reversed(bands[:-1]):
         schema = extended(nodes.drop("size"), f"proof {PROOF}, subroot binary, root binary")
-        under = nodes.groupBy("tree", F.shiftright("at", BAND_LEVELS).alias("top"))
-        above = under.cogroup(above.groupBy("tree", F.col("at").alias("top"))).applyInArrow(_prove, schema)
+        under = nodes.groupBy("tree", F.shiftright("at", height).alias("top"))
+        above = under.cogroup(above.groupBy("tree", F.col("at").alias("top"))).applyInArrow(_prove(height), schema)
     return above
 
 
@@ -191,7 +200,8 @@ def fold_proofs(rows: DataFrame, digest_column: str, proof_column: str = "proof"
     return rows.mapInArrow(run, extended(rows, "folded_root string"))
 
 
-def build_manifest(rows: DataFrame, group_column: str = "lang", id_column: str = "doc_id", digest_column: str = "digest") -> DataFrame:
+def build_manifest(rows: DataFrame, group_column: str = "lang", id_column: str = "doc_id", digest_column: str = "digest",
+                   band_levels: int = BAND_LEVELS) -> DataFrame:
     """``rows`` with ``subroot``, ``root`` and the ``proof`` of each row.
 
     ``digest_column`` holds the row's own digest, in hexadecimal, as
@@ -208,13 +218,13 @@ def build_manifest(rows: DataFrame, group_column: str = "lang", id_column: str =
         F.col(group_column).alias("tree"), F.col(id_column).alias("id"), F.unhex(digest_column).alias("digest"),
         F.struct(*(c for c in rows.columns if c != digest_column)).alias("row"),
     )
-    bands = _bands(_numbered(leaves, "tree", ["id", "digest"]))
+    bands = _bands(_numbered(leaves, "tree", ["id", "digest"]), band_levels)
     trees = bands[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("group"), "digest")
-    tops = _bands(_numbered(trees, "tree", ["group"]))
+    tops = _bands(_numbered(trees, "tree", ["group"]), band_levels)
     whole = tops[-1].select("tree", "at", "digest", F.lit(None).cast("binary").alias("subroot"), F.col("digest").alias("root"))
-    groups = _descend(tops, whole.withColumn("proof", F.array().cast(PROOF)))
+    groups = _descend(tops, whole.withColumn("proof", F.array().cast(PROOF)), band_levels)
     above = groups.select(
         F.col("group").alias("tree"), F.lit(0).cast("bigint").alias("at"), "proof", F.col("digest").alias("subroot"), "root"
     )
-    proved = _descend(bands, saved(above))
+    proved = _descend(bands, saved(above), band_levels)
     return proved.select("row.*", F.lower(F.hex("digest")).alias(digest_column), "subroot", "root", "proof")

@@ -38,7 +38,7 @@ BITMAP_BYTES = BLOCK_DOCS // 8
 # A block ends early when its documents hold this many different words each, summed.
 BLOCK_WORDS = 4_000_000
 # Aligned words that a task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 300_000
 
 _SPACE = "▁"  # how the second tokenizer writes a space
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
@@ -64,14 +64,18 @@ class _Aligner:
         self.first.no_padding()
         self.second = sentencepiece.SentencePieceProcessor(model_file=second)
         bytes_of = _byte_characters()
-        self.first_bytes = {i: bytes(map(bytes_of.get, t)) for t, i in self.first.get_vocab(with_added_tokens=False).items()
-                            if all(c in bytes_of for c in t)}
-        self.pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
+        vocabulary = self.first.get_vocab(with_added_tokens=False)
+        self.first_bytes = [b""] * (1 + max(vocabulary.values()))
+        for token, number in vocabulary.items():
+            if all(c in bytes_of for c in token):
+                self.first_bytes[number] = bytes(map(bytes_of.get, token))
+        pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [
-            bytes([int(b[1], 16)]) if (b := _BYTE.fullmatch(p)) else p.replace(_SPACE, " ").encode() for p in self.pieces
+            bytes([int(b[1], 16)]) if (b := _BYTE.fullmatch(p)) else p.replace(_SPACE, " ").encode() for p in pieces
         ]
+        self.sizes = [np.array(list(map(len, known)), np.int64) for known in (self.first_bytes, self.second_bytes)]
         # where a piece runs from a word into white space, texts must be read whole
-        self.by_word = not any(re.search(rf"[^\s{_SPACE}][{_SPACE} \t\n]", p) for p in self.pieces)
+        self.by_word = not any(re.search(rf"[^\s{_SPACE}][{_SPACE} \t\n]", p) for p in pieces)
         self.space = self.second.piece_to_id(_SPACE)
         self.forget()
 
@@ -81,52 +85,63 @@ class _Aligner:
         self.counts: list[tuple[int, int, int]] = []
         self.links: list[np.ndarray] = []
 
-    def parts(self, text: str) -> list[str]:
-        return _PARTS.split(text) if self.by_word else [text]
-
-    def number(self, part: str) -> int:
-        """The number of a word, which is aligned when first met."""
-        found = self.known.get(part)
-        if found is None:
-            found = self.known[part] = len(self.groups)
-            groups, counts, links = self._align(part)
-            self.groups.append(groups)
-            self.counts.append(counts)
-            self.links.append(np.array(links, np.int64))
-        return found
-
-    def _second_ids(self, part: str) -> list[int]:
-        """The tokenizer puts a space before what it reads: here the part's own, or one to take off."""
-        if part == " ":
+    def numbers(self, text: str) -> np.ndarray:
+        """The numbers of a text's words; new words are aligned."""
+        parts = _PARTS.split(text) if self.by_word else [text]
+        new = list(dict.fromkeys(p for p in parts if p not in self.known))
+        if new:
+            for part, found in zip(new, self._align(new)):
+                self.known[part] = len(self.groups)
+                for kept, value in zip((self.groups, self.counts, self.links), found):
+                    kept.append(value)
+        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+
+    def _second_ids(self, text: str) -> list[int]:
+        """The tokenizer puts a space before what it reads: here the text's own, or one to take off."""
+        if text == " ":
             return [self.space]
-        if part[0] == " ":
-            return self.second.encode(part[1:])
-        ids = self.second.encode(part)
+        if text[0] == " ":
+            return self.second.encode(text[1:])
+        ids = self.second.encode(text)
         return ids[1:] if ids[0] == self.space else []
 
-    def _align(self, part: str) -> tuple[str | None, tuple[int, int, int], list[int]]:
-        a = self.first.encode(part, add_special_tokens=False).ids
-        b = self._second_ids(part)
-        raw = part.encode("utf-8", "surrogatepass")
-        if b"".join(self.first_bytes.get(i, b"") for i in a) != raw or b"".join(self.second_bytes[i] for i in b) != raw:
-            return None, (0, 0, 0), []
-        groups, links, i, j = [], [], 0, 0
-        from_a = from_b = 0  # the current group's first tokens
-        end_a, end_b = len(self.first_bytes[a[0]]), len(self.second_bytes[b[0]])
-        while True:
-            links.append(a[i] << 32 | b[j])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_a:i + 1]))}|{','.join(map(str, b[from_b:j + 1]))}")
-                from_a, from_b = i + 1, j + 1
-                if from_a == len(a):
-                    return ";".join(groups), (len(a), len(b), len(groups)), links
-            ahead = end_a <= end_b, end_b <= end_a
-            if ahead[0]:
-                i += 1
-                end_a += len(self.first_bytes[a[i]])
-            if ahead[1]:
-                j += 1
-                end_b += len(self.second_bytes[b[j]])
+    def _align(self, parts: list[str]) -> Iterator[tuple[str | None, tuple[int, int, int], np.ndarray]]:
+        """Groups, counts and links of each part.
+
+        The parts are read as one text, which both tokenizers cut between them;
+        only the last may end in white space.
+        """
+        text = "".join(parts)
+        raw = text.encode("utf-8", "surrogatepass")
+        a, b = self.first.encode(text, add_special_tokens=False).ids, self._second_ids(text)
+        if b"".join(map(self.first_bytes.__getitem__, a)) != raw or b"".join(map(self.second_bytes.__getitem__, b)) != raw:
+            if len(parts) == 1:
+                yield None, (0, 0, 0), np.empty(0, np.int64)
+            else:
+                for part in parts:
+                    yield from self._align([part])
+            return
+        ends_a, ends_b = (np.cumsum(size[ids]) for size, ids in zip(self.sizes, (a, b)))
+        # between two neighbouring ends of any token lies the overlap of one pair
+        ends = np.union1d(ends_a, ends_b)
+        in_a, in_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+        links = np.array(a, np.int64)[in_a] << 32 | np.array(b, np.int64)[in_b]
+        closed = (ends_a[in_a] == ends) & (ends_b[in_b] == ends)
+        to_a, to_b = (in_a[closed] + 1).tolist(), (in_b[closed] + 1).tolist()
+        text_a, text_b = list(map(str, a)), list(map(str, b))
+        groups = [
+            f"{text_a[i]}|{text_b[j]}" if k - i == 1 == m - j else f"{','.join(text_a[i:k])}|{','.join(text_b[j:m])}"
+            for i, k, j, m in zip([0, *to_a], to_a, [0, *to_b], to_b)
+        ]
+        cuts = np.cumsum([len(p) if p.isascii() else len(p.encode("utf-8", "surrogatepass")) for p in parts])
+        last = np.searchsorted(ends, cuts)
+        done = np.cumsum(closed)[last].tolist()
+        whole = zip((in_a[last] + 1).tolist(), (in_b[last] + 1).tolist(), done, (last + 1).tolist())
+        before = (0, 0, 0, 0)
+        for now in whole:
+            counts = tuple(y - x for x, y in zip(before[:3], now))
+            yield ";".join(groups[before[2]:now[2]]), counts, links[before[3]:now[3]]
+            before = now
 
 
 @lru_cache(maxsize=2)
@@ -150,7 +165,7 @@ class _Block:
         self.size = 0
 
     def add(self, key, text: str | None, aligner: _Aligner) -> None:
-        numbers = np.fromiter(map(aligner.number, aligner.parts(f" {text}")), np.int64) if text else np.empty(0, np.int64)
+        numbers = aligner.numbers(f" {text}") if text else np.empty(0, np.int64)
         groups = [aligner.groups[k] for k in numbers.tolist()]
         if not groups or None in groups:  # a tokenizer does not give the text back
             numbers, groups = np.empty(0, np.int64), []
@@ -246,7 +261,7 @@ def _written(block: _Block, aligner: _Aligner, id_type: pa.DataType) -> Iterator
             yield rows(len(part), pair=part, plane=np.full(len(part), plane), docs=bitmaps.slice(start, len(part)))
 
 
-def _blocks(first: str, second: str):
+def _blocks(first: str, second: str, most_words: int):
     def run(batches):
         aligner = _aligner(first, second)
         task = TaskContext.get().partitionId() << 33
@@ -256,7 +271,7 @@ def _blocks(first: str, second: str):
             kind = batch.column("id").type
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 block.add(key, text.as_py(), aligner)
-                if len(block.rows) == BLOCK_DOCS or block.size >= BLOCK_WORDS:
+                if len(block.rows) == BLOCK_DOCS or block.size >= most_words:
                     yield from _written(block, aligner, kind)
                     count += 1
                     block = _Block(task + count)
@@ -284,7 +299,7 @@ def _scored(docs: pa.Table, planes: pa.Table) -> pa.Table:
 
 
 def align_tokens(docs: DataFrame, first: str | None = None, second: str | None = None, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+                 text_column: str = "text", block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per document on how its tokens by two tokenizers line up.
 
     ``first`` is the file of a byte-level tokenizer, which reads the text with a
@@ -308,7 +323,7 @@ def align_tokens(docs: DataFrame, first: str | None = None, second: str | None =
     counts = ", ".join(f"{c} bigint" for c in _COUNTS)
     kind = source.schema["id"].dataType.simpleString()
     blocks = saved(source.mapInArrow(
-        _blocks(first, second),
+        _blocks(first, second, block_words),
         f"block bigint, place int, id {kind}, {counts}, groups_sha256 string, pair bigint, plane int, docs binary",
     ))
     planes = blocks.where("pair is not null").select("block", "pair", "plane", "docs")

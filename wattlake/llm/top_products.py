@@ -87,7 +87,7 @@ def _whole(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256, id_column: str = "vec_id",
-                 vector_column: str = "embedding") -> DataFrame:
+                 vector_column: str = "embedding", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` rows of ``vectors`` that score highest for each row of ``queries``.
 
     Each component x counts as the whole number floor(scale * x), and the score
@@ -100,7 +100,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int
     """
     candidates = saved(_whole(vectors, id_column, vector_column, scale))
     wanted = saved(_whole(queries, id_column, vector_column, scale))
-    shares, parts = 1 + candidates.count() // BLOCK_ROWS, 1 + wanted.count() // BLOCK_QUERIES
+    shares, parts = 1 + candidates.count() // block_rows, 1 + wanted.count() // BLOCK_QUERIES
     place = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     # every block of candidates meets every block of queries once
