@@ -7,7 +7,8 @@ import tempfile
 import pytest
 
 from wattlake.plans.meters import build_district_power, build_meter_file_audit
-from wattlake.sources.files import read_csv_tables, read_delimited_text, read_file_lines
+from wattlake.plans.delivered import load_csv_tables, load_municipality_list
+from wattlake.sources.files import read_delimited_text, read_file_lines
 from wattlake.sources.store import TableStore
 
 
@@ -47,16 +48,52 @@ def test_delimited_text_keeps_text(spark):
     assert row["Code NIS"] == "011003"
 
 
+def _load(spark, store, files, **options):
+    return {r.table_name: tuple(r)[1:] for r in load_csv_tables(spark, store, files, **options).collect()}
+
+
 def test_csv_tables_skip_missing_files(spark):
-    root = _folder({"p.csv": b"tijd,elia_zon_kwh\n2025-01-01 00:00:00,NA\n2025-01-01 01:00:00,5\n"})
-    tables = read_csv_tables(spark, {"productie": f"{root}/p.csv", "wind": f"{root}/missing.csv"})
-    assert set(tables) == {"productie"}
-    assert [r.elia_zon_kwh for r in tables["productie"].orderBy("tijd").collect()] == [None, 5]
+    root = _folder({"p.csv": b' "Tijd" ," Elia Zon kWh"\n2025-01-01 00:00:00+00,NA\n2025-01-01 01:00:00,5\n2025-01-01 01:00:00,5\n x ,NaN\n'})
+    store = _store("csv_load", spark)
+    files = {"productie": f"{root}/p.csv", "wind": f"{root}/missing.csv"}
+    columns = "tijd (string), elia_zon_kwh (double)"
+    assert _load(spark, store, files) == {"productie": ("loaded", 4, 2, columns), "wind": ("missing", None, None, None)}
+    rows = [("2025-01-01 00:00:00+00", None), ("2025-01-01 01:00:00", 5.0), ("2025-01-01 01:00:00", 5.0), (" x ", None)]
+    assert list(map(tuple, store.read("productie").collect())) == rows
+    assert _load(spark, store, files, force=False)["productie"] == ("exists", None, None, None)
+    # without its file the table stays
+    assert _load(spark, store, {"productie": f"{root}/gone.csv"})["productie"][0] == "missing"
+    assert store.read("productie").count() == 4
+
+
+def test_an_unreadable_csv_file_does_not_stop_the_other(spark):
+    root = _folder({"p.csv": b"no time column\n1\n", "w.csv": b"tijdstip,wind_ukkel_2024\n2025-01-01 00:00:00,3.5\n"})
+    store = _store("csv_fail", spark)
+    with pytest.raises(ValueError, match="tijd"):
+        load_csv_tables(spark, store, {"productie": f"{root}/p.csv", "wind": f"{root}/w.csv"})
+    assert store.read("wind").collect() == [("2025-01-01 00:00:00", 3.5)] and not store.exists("productie")
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "cp1252", "latin-1"])
+def test_municipality_list_in_any_encoding(spark, encoding):
+    # the fields hold a pipe, a doubled quote, a line break, and a byte that only Latin-1 has
+    odd = "\x81" if encoding == "latin-1" else "€"
+    text = (
+        'Niveau|Code NIS |Administratieve eenheden|Ouder\r\nmunicipality|011002|"Li\u00e8ge|\u00e9"|1\r\n'
+        f'municipality|11002|second|1\r\nmunicipality|11003.0|"a ""b"" {odd}\nc"|1\r\nregion| x1|no code|\r\nregion||null|\r\n'
+    )
+    root = _folder({"units.csv": text.encode(encoding)})
+    found = {tuple(r) for r in load_municipality_list(spark, f"{root}/units.csv").collect()}
+    assert found == {(11002, "Li\u00e8ge|\u00e9"), (11003, f'a "b" {odd}\nc')}
+
+
+def _store(name, spark):
+    root = tempfile.mkdtemp(prefix=f"{name}-", dir="/tmp")
+    return TableStore(spark, root, os.path.basename(root).replace("-", "_"))
 
 
 def test_store_write_modes(spark):
-    root = tempfile.mkdtemp(prefix="modes-", dir="/tmp")
-    store = TableStore(spark, root, "modes_" + os.path.basename(root).replace("-", "_"))
+    store = _store("modes", spark)
     df = spark.createDataFrame([(1,)], "a int")
     assert store.write("t", df, "append")
     assert store.write("t", df, "append")

@@ -65,6 +65,28 @@ def response_records(content: Column) -> Column:
     return F.from_json(listed, "array<string>", {"allowNonNumericNumbers": "true"})
 
 
+def fetch_grid_dataset(spark: SparkSession, dataset_id: str, start: str, end: str, fetcher: Fetcher = http_get,
+                       base: str = GRID_API_BASE, concurrency: int = 16) -> DataFrame:
+    """One dataset's records of a window as ``(landed_at, dataset, body)``.
+
+    A record counts as landed now.  A service that keeps deliveries wraps each
+    record, as text, beside the time it landed: ``{"landed_at": ..., "record":
+    ...}``; then that time stays.  A request that fails fails the job.
+    """
+    label = GRID_DATASETS[dataset_id]
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
+    got = fetch(grid_requests(spark, start, end, base, {dataset_id: label}), fetcher, concurrency)
+    failed = F.raise_error(F.concat_ws(" ", F.lit("grid request failed:"), "status", "error", "url")).cast("binary")
+    content = F.when(F.col("status") == 200, F.col("content")).otherwise(failed)
+    items = got.select(F.explode(response_records(content)).alias("item"))
+    delivery = F.from_json("item", "landed_at string, record string")
+    return items.select("item", delivery.alias("d")).select(
+        F.coalesce(F.col("d.landed_at").try_cast("timestamp"), now).alias("landed_at"),
+        F.lit(label).alias("dataset"),
+        F.coalesce("d.record", "item").alias("body"),
+    )
+
+
 def fetch_grid_records(spark: SparkSession, start: str, end: str, landing_root: str, fetcher: Fetcher = http_get,
                        base: str = GRID_API_BASE, concurrency: int = 16) -> tuple[DataFrame, dict]:
     """Fetch the three datasets for a window and land them as raw records.
@@ -72,30 +94,17 @@ def fetch_grid_records(spark: SparkSession, start: str, end: str, landing_root:
     Returns the landed records ``(landed_at, dataset, body)`` and a status per
     dataset; a dataset with a failed request is not landed, the others are.
     """
-    reqs = grid_requests(spark, start, end, base)
-    responses = fetch(reqs, fetcher, concurrency).join(reqs.select("request_id", "dataset"), "request_id")
-    responses = responses.persist()
-    try:
-        bad = {r.dataset for r in responses.where(F.coalesce(F.col("status"), F.lit(0)) != 200).select("dataset").distinct().collect()}
-        landed_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        status = {}
-        for ds in GRID_DATASETS.values():
-            if ds in bad:
-                status[ds] = "failed"
-                continue
-            recs = responses.where(F.col("dataset") == ds).select(
-                F.lit(landed_at).cast("timestamp").alias("landed_at"),
-                F.lit(ds).alias("dataset"),
-                F.explode(response_records(F.col("content"))).alias("body"),
-            )
-            land_raw_json(recs, f"{landing_root.rstrip('/')}/{ds}")
-            status[ds] = "landed"
-    finally:
-        responses.unpersist()
-    landed = [f"{landing_root.rstrip('/')}/{ds}" for ds, s in status.items() if s == "landed"]
+    status, landed = {}, []
+    for dataset_id, label in GRID_DATASETS.items():
+        path = f"{landing_root.rstrip('/')}/{label}"
+        try:
+            land_raw_json(fetch_grid_dataset(spark, dataset_id, start, end, fetcher, base, concurrency), path)
+            landed.append(path)
+            status[label] = "landed"
+        except Exception:  # reported per dataset
+            status[label] = "failed"
     schema = "landed_at timestamp, dataset string, body string"
-    out = read_landed_json(spark, landed, schema) if landed else spark.createDataFrame([], schema)
-    return out, status
+    return read_landed_json(spark, landed, schema) if landed else spark.createDataFrame([], schema), status
 
 
 # ------------------------------------------------------------ municipal files
@@ -118,9 +127,10 @@ def fetch_municipal_files(spark: SparkSession, requests: DataFrame, fetcher: Fet
     A missing file (404) or an unreachable one means no data for that day;
     any other HTTP status fails the job.  Bytes are decoded as UTF-8, else
     cp1252, else Latin-1.  Responses are persisted so the status check and
-    the line split share one fetch.
+    the line split share one fetch.  Requests made from a service's listing may
+    carry each file's ``file_id`` and ``fetched_at``, which then stay.
     """
-    fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp")
     got = fetch(requests, fetcher, concurrency).join(requests.drop("url"), "request_id").persist()
     failed = F.col("status").isNotNull() & (F.col("status") != 200) & (F.col("status") != NOT_FOUND)
     bad = got.where(failed).select("status", "url").limit(5).collect()
@@ -130,11 +140,11 @@ def fetch_municipal_files(spark: SparkSession, requests: DataFrame, fetcher: Fet
     ok = got.where(F.col("status") == 200)
     text = decode_text(F.col("content"))
     lines = ok.select(
-        F.col("request_id").alias("file_id"),
+        F.col("file_id" if "file_id" in ok.columns else "request_id").alias("file_id"),
         "publisher_id",
         "feed_type",
         "file_date",
-        F.lit(fetched_at).cast("timestamp").alias("fetched_at"),
+        (F.col("fetched_at") if "fetched_at" in ok.columns else now).alias("fetched_at"),
         F.posexplode(F.split(F.regexp_replace(text, "\r?\n$", ""), "\r?\n")).alias("line_no", "line"),
     )
     return lines.withColumn("line_no", F.col("line_no").cast("int"))

@@ -175,7 +175,8 @@ def hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_hourly_consumption(read_input(spark, data_dir, "grid_records"))
 
 
-def publish_grid_feeds(spark: SparkSession, records: DataFrame, store, landing_root: str, force_reload: bool = True) -> dict:
+def publish_grid_feeds(spark: SparkSession, records: DataFrame, store, landing_root: str, force_reload: bool = True,
+                       datasets: tuple[str, ...] = DATASETS) -> dict:
     """Land each dataset's raw records, then write its flattened table.
 
     A dataset whose table exists is skipped unless ``force_reload``; a
@@ -185,7 +186,7 @@ def publish_grid_feeds(spark: SparkSession, records: DataFrame, store, landing_r
     from wattlake.sources.landing import land_raw_json, read_landed_json
 
     status = {}
-    for ds in DATASETS:
+    for ds in datasets:
         try:
             if not force_reload and store.exists(ds):
                 status[ds] = "skipped"

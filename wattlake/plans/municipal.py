@@ -41,15 +41,14 @@ def build_municipality_dimension(units: DataFrame, with_parent: bool = False) ->
     suffix allowed); other lines drop.  The line with the smallest
     ``line_no`` wins.
     """
+    parent = [whole_number("parent_code").alias("parent_code")] if with_parent else []
     d = units.select(
         whole_number("code_nis").alias("nis_code"),
         F.col("line_no"),
         _trim_spaces_tabs(F.col("unit_name")).alias("gemeente"),
-        whole_number("parent_code").alias("parent_code"),
+        *parent,
     ).where(F.col("nis_code").isNotNull())
-    first = first_per_key(d, ["nis_code"], ["line_no"])
-    cols = ["nis_code", "gemeente"] + (["parent_code"] if with_parent else [])
-    return first.select(*cols)
+    return first_per_key(d, ["nis_code"], ["line_no"]).drop("line_no")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -55,14 +55,25 @@ class DailyRun:
     def _input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
+    def datasets(self) -> tuple[str, ...]:
+        """The grid operator's datasets that this run rebuilds."""
+        return DATASETS
+
     # steps -----------------------------------------------------------------
 
+    def prepare(self) -> None:
+        """What a run does before its first step."""
+        register_inputs(self.spark, self.data_dir, self.store)
+
     def grid(self) -> dict:
-        status = publish_grid_feeds(self.spark, self._input("grid_records"), self.store, f"{self.store.root}/_landing")
+        datasets = self.datasets()
+        status = publish_grid_feeds(
+            self.spark, self._input("grid_records"), self.store, f"{self.store.root}/_landing", datasets=datasets
+        )
         failed = {k: v for k, v in status.items() if v.startswith("failed")}
         if failed:
             raise RuntimeError(f"grid feeds failed: {failed}")
-        return self._counts(DATASETS)
+        return self._counts(datasets)
 
     def municipal(self) -> dict:
         lines, units = self._input("municipal_lines"), self._input("municipalities")
@@ -77,17 +88,26 @@ class DailyRun:
         publish_meters(self.spark, self.store, self._input("meter_lines"))
         return self._counts(["district_power", "apartment_power"])
 
-    def hourly_tables(self) -> dict:
+    def production(self) -> dict:
         self.store.replace("productie", normalize_production(self._input("production_raw")), sort_within=["tijd"])
+        return self._counts(["productie"])
+
+    def wind(self) -> dict:
         self.store.replace("wind", normalize_wind(self._input("wind_raw")), sort_within=["tijdstip"])
+        return self._counts(["wind"])
+
+    def radiation(self) -> dict:
         status = publish_solar_radiation(self.spark, self.store, self._input("radiation_responses"))
         if status.startswith("failed"):
             raise RuntimeError(f"radiation rebuild {status}")
-        return self._counts(["productie", "wind", "zon"])
+        return self._counts(["zon"])
 
     def profile(self) -> dict:
         # the balance view joins tables of two earlier chains; views are not profiled
         register_energy_balance_view(self.spark, self.store)
+        return self._profile_tables()
+
+    def _profile_tables(self) -> dict:
         profile = publish_catalog_profile(self.spark, self.store)
         return {"table_metadata": profile.count()}
 
@@ -132,7 +152,7 @@ class DailyRun:
         meter tables and the other hourly tables (independent of each other,
         so they run side by side); then the profile; then export and advice.
         """
-        register_inputs(self.spark, self.data_dir, self.store)
+        self.prepare()
         self.store.attach(
             list(DATASETS) + list(TABLE_OF_TYPE.values())
             + ["consumptie", "district_power", "apartment_power", "productie", "wind", "zon", "table_metadata",
@@ -143,7 +163,7 @@ class DailyRun:
                 [("grid", self.grid), ("consumption", self.consumption)],
                 [("municipal", self.municipal)],
                 [("meters", self.meters)],
-                [("hourly_tables", self.hourly_tables)],
+                [("production", self.production), ("wind", self.wind), ("radiation", self.radiation)],
             ]
         )
         written.update(self._chains([[("profile", self.profile)]]))
@@ -152,6 +172,19 @@ class DailyRun:
         return self.spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
+def run_to_resume(store: TableStore, run_id: str | None = None) -> str:
+    """The name of the run to start: a new one, unless the last did not finish
+    or ``run_id`` names one.  ``finish_run`` marks it as finished."""
+    last = store.get_state("latest_run") or {"finished": True}
+    run = run_id or (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") if last["finished"] else last["run"])
+    store.put_state("latest_run", {"run": run, "finished": False})
+    return run
+
+
+def finish_run(store: TableStore, run: str) -> None:
+    store.put_state("latest_run", {"run": run, "finished": True})
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, run_id: str | None = None, root: str | None = None) -> DataFrame:
     """Run the daily refresh over ``data_dir``.
 
@@ -162,9 +195,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_id: str | None = None,
     use_utc(spark)
     key = input_key(data_dir)
     store = TableStore(spark, root or f"{warehouse_root(spark)}/wattlake/refresh_{key}", f"wattlake_refresh_{key}")
-    last = store.get_state("latest_run") or {"finished": True}
-    run = run_id or (dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") if last["finished"] else last["run"])
-    store.put_state("latest_run", {"run": run, "finished": False})
+    run = run_to_resume(store, run_id)
     written = DailyRun(spark, data_dir, store, run).run()
-    store.put_state("latest_run", {"run": run, "finished": True})
+    finish_run(store, run)
     return written

@@ -12,9 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wattlake.sources.decode import decode_text, detected_encoding
+from wattlake.sources.decode import CP1252_FROM, CP1252_TO, decode_text, detected_encoding
 
 LINE_BREAK = "\\r?\\n"
 
@@ -54,28 +53,34 @@ def read_decoded_files(spark: SparkSession, path: str, pattern: str | None = Non
     )
 
 
-def read_delimited_text(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
-    """A delimited file with a header, every column as text (no inference)."""
-    return spark.read.options(header="true", sep=sep, inferSchema="false", encoding="UTF-8").csv(path)
+def read_delimited_text(spark: SparkSession, path: str, sep: str = "|", quoted_breaks: bool = False,
+                        encoding: str = "UTF-8") -> DataFrame:
+    """Delimited files with a header, every column as text exactly as written.
+
+    Fields may be quoted, with quotes inside doubled.  ``quoted_breaks`` lets
+    quoted fields hold line breaks; each file is then read by one task.
+    """
+    options = {"header": True, "sep": sep, "inferSchema": False, "encoding": encoding, "escape": '"', "multiLine": quoted_breaks}
+    return spark.read.options(**options).csv(path)
 
 
-def read_csv_tables(spark: SparkSession, files: Mapping[str, str], schemas: Mapping[str, T.StructType] | None = None) -> dict:
-    """Each ``{table: path}`` as a DataFrame; a missing path is skipped.
+def read_delimited_file(spark: SparkSession, path: str, sep: str = "|") -> DataFrame:
+    """One delimited file, or a folder holding one, in an unknown encoding.
 
-    A known schema is applied when given, else types are inferred (one extra
-    pass over the file).
+    Bytes that are valid UTF-8 are read as that, others as cp1252 or, where
+    they are not that either, as Latin-1.  ``line_no`` numbers the records in
+    the order of the file.
     """
-    from wattlake.sources.store import path_exists
-
-    out = {}
-    for table, path in files.items():
-        if not path_exists(spark, path):
-            continue
-        reader = spark.read.options(header="true", nullValue="NA")
-        schema = (schemas or {}).get(table)
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-        out[table] = reader.csv(path)
-    return out
+    found = spark.read.format("binaryFile").load(path).select(detected_encoding("content")).first()
+    if found is None:
+        raise FileNotFoundError(f"no file in {path}")
+    encoding = found[0]
+    records = read_delimited_text(spark, path, sep, quoted_breaks=True, encoding="UTF-8" if encoding == "utf-8" else "ISO-8859-1")
+    if encoding == "cp1252":  # one byte a character, like Latin-1, with other characters for some
+        names = [c.translate(str.maketrans(CP1252_FROM, CP1252_TO)) for c in records.columns]
+        records = records.toDF(*names)
+        records = records.select(*(F.translate("`" + c.replace("`", "``") + "`", CP1252_FROM, CP1252_TO).alias(c) for c in names))
+    return records.withColumn("line_no", F.monotonically_increasing_id())
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None,
