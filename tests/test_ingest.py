@@ -183,3 +183,24 @@ def test_solar_radiation_responses(spark):
     assert [r.request_id for r in quarantined_responses(df).collect()] == [3]
     audit = {r.request_id: (r.status, r.hours, r.null_values) for r in build_radiation_response_audit(df).collect()}
     assert audit == {1: ("ok", 2, 1), 2: ("ok", 1, 0), 3: ("unequal", 2, 0), 4: ("failed", None, None), 5: ("empty", 0, 0)}
+
+
+def test_a_header_without_apartments_is_bad(spark):
+    rows = meter_file(1, 1, "units", 2021, "Time", ["2021-06-01 00:00:00"])
+    rows += meter_file(2, 1, "units", 2022, "Time,Total", ["2022-06-01 00:00:00,5"])
+    rows += meter_file(3, 1, "units", 2022, "Time,7.1,Total", ["2022-06-01 00:00:00,5,5"])
+    rows += meter_file(4, 1, "units", 2021, "Time,7", [])
+    lines = spark.createDataFrame(rows, METER_SCHEMA)
+    found = {r.file_id: (r.status, r.reason) for r in build_meter_file_audit(lines).collect()}
+    assert found == {1: ("rejected", "bad header"), 2: ("rejected", "bad header"), 3: ("ok", None), 4: ("rejected", "no data lines")}
+    assert {r.file_id for r in build_apartment_power(lines).collect()} == {3}
+
+
+def test_a_time_in_the_files_of_two_years_counts_once(spark):
+    from wattlake.plans.meters import build_apartment_tariff_split, build_top_consuming_apartments
+
+    rows = meter_file(1, 1, "units", 2021, "Time,7", ["2021-12-31 23:45:00,4000", "2022-01-01 00:00:00,8000"])
+    rows += meter_file(2, 1, "units", 2022, "Time,7.0", ["2022-01-01 00:00:00,8000", "2022-01-01 00:15:00,4000"])
+    apartments = build_apartment_power(spark.createDataFrame(rows, METER_SCHEMA))
+    assert sorted(map(tuple, build_apartment_tariff_split(apartments).collect())) == [(1, 7, 2021, 0, 1.0, 1.0), (1, 7, 2022, 0, 3.0, 1.0)]
+    assert sorted(map(tuple, build_top_consuming_apartments(apartments).collect())) == [(1, 2021, 1, 7, 1.0), (1, 2022, 1, 7, 3.0)]

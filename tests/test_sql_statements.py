@@ -11,7 +11,10 @@ from wattlake.plans import (
     balance_sql,
     catalog,
     catalog_sql,
+    combined,
+    combined_sql,
     conversion,
+    forecast,
     grid,
     grid_sql,
     meters,
@@ -94,6 +97,9 @@ PAIRS = [
     (catalog.column_null_profile, catalog_sql.COLUMN_NULL_PROFILE_SQL),
     (catalog.catalog_report, catalog_sql.CATALOG_REPORT_SQL),
     (catalog.export_catalog, catalog_sql.EXPORT_CATALOG_SQL),
+    (combined.master_energy_table, combined_sql.MASTER_ENERGY_TABLE_SQL),
+    (combined.regional_solar_performance, combined_sql.REGIONAL_SOLAR_PERFORMANCE_SQL),
+    (forecast.forecast_buy_advice, combined_sql.FORECAST_BUY_ADVICE_SQL),
 ]
 
 FOLDERS = [f for f in ("odd",) if os.path.isdir(data_dir(f))] or ["sf0.001"]
@@ -101,7 +107,7 @@ FOLDERS = [f for f in ("odd",) if os.path.isdir(data_dir(f))] or ["sf0.001"]
 
 def _duck(folder):
     con = duckdb.connect()
-    for t in INPUT_TABLES:
+    for t in (*INPUT_TABLES, "radiation_locations"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir(folder)}/{t}.parquet')")
     return con
 

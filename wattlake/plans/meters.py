@@ -225,7 +225,7 @@ def unit_headers(headers: DataFrame) -> DataFrame:
         "file_id", "site_id", "year", "delimiter", "has_bom", "names", "data_lines", time_pos.alias("time_pos"),
         cols.alias("cols"),
     )
-    valid = F.forall("cols", lambda c: c["apartment"].isNotNull() & c["tariff"].isNotNull())
+    valid = (F.size("cols") > 0) & F.forall("cols", lambda c: c["apartment"].isNotNull() & c["tariff"].isNotNull())
     return with_cols.withColumn("valid", valid)
 
 
@@ -330,11 +330,10 @@ def build_apartment_peak_demand(apartments: DataFrame) -> DataFrame:
 
 
 def apartment_year_energy(apartments: DataFrame) -> DataFrame:
-    """Energy per site, apartment, year and tariff."""
-    u = unique_apartment_readings(apartments)
-    return u.groupBy("site_id", "apartment", "year", "tariff").agg(
-        F.sum(F.col("kw") * F.lit(QUARTER_HOURS)).alias("energy_kwh")
-    )
+    """Daily energy summed per site, apartment, tariff and the year of the day;
+    a time that the files of two years cover counts once."""
+    daily = build_apartment_daily_energy(apartments)
+    return daily.groupBy("site_id", "apartment", F.year("day").alias("year"), "tariff").agg(F.sum("energy_kwh").alias("energy_kwh"))
 
 
 def build_apartment_tariff_split(apartments: DataFrame) -> DataFrame:

@@ -109,11 +109,13 @@ APARTMENT_POWER_SQL = with_ctes(HEADERS, UNITS) + "SELECT * FROM apartment_power
 METER_FILE_AUDIT_SQL = with_ctes(HEADERS, DISTRICT, UNITS) + """
 SELECT m.file_id, m.site_id, m.layout, CAST(m.year AS INTEGER) AS year, m.delimiter, m.has_bom,
        CAST(len(m.names) AS INTEGER) AS header_fields, CAST(m.data_lines AS BIGINT) AS data_lines,
-       CASE WHEN (m.layout = 'district' AND len(d.missing) > 0) OR (m.layout = 'units' AND b.file_id IS NOT NULL)
-            THEN 'rejected' ELSE 'ok' END AS status,
-       CASE WHEN m.layout = 'district' AND len(d.missing) > 0 THEN 'missing: ' || array_to_string(d.missing, ', ')
-            WHEN m.layout = 'units' AND b.file_id IS NOT NULL THEN 'bad header' END AS reason
-FROM mn m LEFT JOIN dh d USING (file_id) LEFT JOIN ubad b ON m.file_id = b.file_id
+       CASE WHEN reason IS NOT NULL THEN 'rejected' ELSE 'ok' END AS status, reason
+FROM (
+  SELECT m.*, CASE WHEN m.layout = 'district' AND len(d.missing) > 0 THEN 'missing: ' || array_to_string(d.missing, ', ')
+    WHEN m.layout = 'units' AND (m.file_id IN (SELECT file_id FROM ubad) OR m.file_id NOT IN (SELECT file_id FROM ukept)) THEN 'bad header'
+    WHEN coalesce(m.data_lines, 0) = 0 THEN 'no data lines' END AS reason
+  FROM mn m LEFT JOIN dh d USING (file_id)
+) m
 """
 
 APARTMENT_DAILY_ENERGY_SQL = with_ctes(HEADERS, UNITS, UNIQUE_APT) + """
@@ -128,13 +130,19 @@ SELECT site_id, apartment, year, max(kw) AS peak_kw, arg_min(time, (-kw, time))
 FROM d GROUP BY 1, 2, 3
 """
 
-APARTMENT_TARIFF_SPLIT_SQL = with_ctes(HEADERS, UNITS, UNIQUE_APT) + """
-, e AS (SELECT site_id, apartment, year, tariff, sum(kw * 0.25) AS energy_kwh FROM ua GROUP BY 1, 2, 3, 4)
+# Readings of a time count once, whatever the year of the file they stand in.
+_BY_YEAR = """ub AS (
+  SELECT site_id, apartment, tariff, CAST(year(time) AS INTEGER) AS year, avg(power_kw) AS kw FROM apartment_power
+  GROUP BY site_id, apartment, tariff, time HAVING avg(power_kw) IS NOT NULL
+)"""
+
+APARTMENT_TARIFF_SPLIT_SQL = with_ctes(HEADERS, UNITS, _BY_YEAR) + """
+, e AS (SELECT site_id, apartment, year, tariff, sum(kw * 0.25) AS energy_kwh FROM ub GROUP BY 1, 2, 3, 4)
 SELECT *, energy_kwh / NULLIF(sum(energy_kwh) OVER (PARTITION BY site_id, apartment, year), 0) AS share FROM e
 """
 
-TOP_CONSUMING_APARTMENTS_SQL = with_ctes(HEADERS, UNITS, UNIQUE_APT) + """
-, e AS (SELECT site_id, year, apartment, sum(kw * 0.25) AS energy_kwh FROM ua GROUP BY 1, 2, 3),
+TOP_CONSUMING_APARTMENTS_SQL = with_ctes(HEADERS, UNITS, _BY_YEAR) + """
+, e AS (SELECT site_id, year, apartment, sum(kw * 0.25) AS energy_kwh FROM ub GROUP BY 1, 2, 3),
 r AS (SELECT *, row_number() OVER (PARTITION BY site_id, year ORDER BY energy_kwh DESC, apartment) AS rank FROM e)
 SELECT site_id, year, CAST(rank AS INTEGER) AS rank, apartment, energy_kwh FROM r WHERE rank <= 10
 """
