@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,10 +161,15 @@ def _described(width: int):
 
 
 def _keyed_texts(width: int):
+    """Texts with the key of their set, compressed better than a shuffle does it."""
+
     def run(batches):
+        pack = zstandard.ZstdCompressor().compress
         for batch in slices(batches):
-            keys = [set_key(shingle_set(text.as_py(), width)) for text in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column(0)], ["set_key", "text"])
+            texts = [text or "" for text in batch.column(0).to_pylist()]
+            keys = [set_key(shingle_set(text, width)) for text in texts]
+            packed = [pack(text.encode("utf-8", "surrogatepass")) for text in texts]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(packed, pa.binary())], ["set_key", "text"])
 
     return run
 
@@ -171,7 +177,8 @@ def _keyed_texts(width: int):
 def _similar_only(percent: int, width: int):
     def run(batches):
         # pairs of one set often follow each other
-        shingles = lru_cache(maxsize=2)(lambda text: shingle_set(text, width))
+        unpack = zstandard.ZstdDecompressor().decompress
+        shingles = lru_cache(maxsize=2)(lambda text: shingle_set(unpack(text).decode("utf-8", "surrogatepass"), width))
         for batch in slices(batches):
             keep = []
             for left, right in zip(batch.column("left_text"), batch.column("right_text")):
@@ -190,7 +197,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> D
     """
     pairs = saved(pairs)
     keys = lookup_keys(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct())
-    keyed = texts.toDF("text").mapInArrow(_keyed_texts(width), "set_key bigint, text string").join(keys, "set_key", "left_semi")
+    keyed = texts.toDF("text").mapInArrow(_keyed_texts(width), "set_key bigint, text binary").join(keys, "set_key", "left_semi")
     keyed = saved(keyed.groupBy("set_key").agg(F.first("text").alias("text")))
     joined = pairs.join(keyed.toDF("a", "left_text"), "a").join(keyed.toDF("b", "right_text"), "b")
     return saved(joined.mapInArrow(_similar_only(percent, width), "a bigint, b bigint"))
