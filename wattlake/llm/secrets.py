@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,14 @@ def _scanners(rules: tuple[Rule, ...]):
         row.extend(rows[state] for state in moves)
     found = next(row for row, accepts in zip(rows, scan.accepts) if accepts)
     measure = compile_patterns([r.pattern.encode() for r in rules] + [r.strict.encode() for r in rules])
-    return scan.classes, rows[0], found, measure.classes, measure.moves.tolist(), measure.accepts
+    # the rules that can still match from each state, as bits
+    ahead = np.array([sum({1 << rule % len(rules) for rule in a}) for a in measure.accepts], np.int64)
+    while True:
+        further = ahead | np.bitwise_or.reduce(np.where(measure.moves == DEAD, 0, ahead[measure.moves]), axis=1)
+        if (further == ahead).all():
+            break
+        ahead = further
+    return scan.classes, rows[0], found, measure.classes, measure.moves.tolist(), measure.accepts, ahead.tolist()
 
 
 def find_secrets(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int, int]]:
@@ -66,7 +74,7 @@ def find_secrets(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tupl
     """
     if not text:
         return []
-    classes, row, found, exact_classes, moves, accepts = _scanners(rules)
+    classes, row, found, exact_classes, moves, accepts, ahead = _scanners(rules)
     data = text.encode("utf-8", "surrogatepass")
     for kind in data.translate(classes):
         row = row[kind]
@@ -77,10 +85,12 @@ def find_secrets(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tupl
     free, spans, first = [0] * len(rules), [], moves[0]
     for start, kind in enumerate(kinds):
         state = first[kind]
-        if state == DEAD or start < min(free):
+        if state == DEAD:
             continue
+        # a match is followed only while a rule can end it whose last match is over
+        open_rules = sum(1 << rule for rule, end in enumerate(free) if start >= end)
         longest, at = {}, start + 1
-        while True:
+        while ahead[state] & open_rules:
             for rule in accepts[state]:
                 longest[rule] = at
             if at == len(kinds) or (state := moves[state][kinds[at]]) == DEAD:
@@ -91,8 +101,11 @@ def find_secrets(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tupl
                 free[rule] = longest[rule]
                 if longest.get(rule + len(rules)) == longest[rule]:
                     spans.append((start, rule, longest[rule]))
-    position = lambda at: len(data[:at].decode("utf-8", "surrogatepass"))
-    return [(rules[rule].kind, position(start), position(end)) for start, rule, end in sorted(spans)]
+    characters, done = {0: 0}, 0
+    for at in sorted({at for start, _, end in spans for at in (start, end)}):
+        characters[at] = characters[done] + len(data[done:at].decode("utf-8", "surrogatepass"))
+        done = at
+    return [(rules[rule].kind, characters[start], characters[end]) for start, rule, end in sorted(spans)]
 
 
 def redacted(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
