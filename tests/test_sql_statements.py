@@ -20,6 +20,7 @@ from wattlake.plans import (
     meters,
     meters_sql,
     municipal,
+    municipal_history,
     municipal_sql,
     panels,
     radiation,
@@ -79,6 +80,7 @@ PAIRS = [
     (municipal.municipal_hourly_totals, municipal_sql.MUNICIPAL_HOURLY_TOTALS_SQL),
     (municipal.municipal_latest_capacity, municipal_sql.MUNICIPAL_LATEST_CAPACITY_SQL),
     (municipal.municipal_missing_files, municipal_sql.MUNICIPAL_MISSING_FILES_SQL),
+    (municipal_history.municipal_history_window, municipal_sql.MUNICIPAL_HISTORY_WINDOW_SQL),
     (municipal.municipal_header_audit, municipal_sql.MUNICIPAL_HEADER_AUDIT_SQL),
     (meters.district_power, meters_sql.DISTRICT_POWER_SQL),
     (meters.apartment_power, meters_sql.APARTMENT_POWER_SQL),

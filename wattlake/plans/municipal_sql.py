@@ -53,6 +53,11 @@ MUNICIPAL_PRODUCTION_SQL = with_ctes(DIM, FILES, LONG) + """
 SELECT file_id, line_no, column_no, type, datumtijd, ts, nis_code, gemeente, vermogen_mw FROM mp
 """
 
+MUNICIPAL_HISTORY_WINDOW_SQL = with_ctes(DIM, FILES, LONG) + """
+SELECT file_id, line_no, column_no, type, datumtijd, ts, nis_code, gemeente, vermogen_mw FROM mp
+WHERE ts >= (SELECT max(ts) FROM mp) - INTERVAL 90 DAY
+"""
+
 MUNICIPAL_DAILY_ENERGY_SQL = with_ctes(DIM, FILES, LONG, UNIQ) + """
 SELECT type, nis_code, gemeente, day, hours, energy_mwh FROM daily_energy
 """
