@@ -225,3 +225,30 @@ def test_rates_meet_the_targets(spark):
     sums = mixed.agg(*(F.sum(F.col("tokens") * F.col("rate") * F.col("shares")[d]) / F.sum("tokens") for d in ("clean", "poor"))).first()
     assert sums[0] == pytest.approx(0.8, abs=0.02) and sums[1] == pytest.approx(0.2, abs=0.02)
     assert mixed.count() == 202 and mixed.where("rate < 0 or rate is null").count() == 0
+
+
+def test_reaches_cover_the_words_between_pieces_and_the_outer_ends():
+    first = np.array([100, 126, 150, 170, 400])
+    back, on = passages._reaches(first, first + 23)
+    # the third overlaps the fourth; the last stands alone
+    assert back.tolist() == [50, 50, 1, 0, 50] and on.tolist() == [3, 1, 50, 50, 50]
+
+
+def test_toxicity_with_two_labelled_rows(spark):
+    docs = {k: f"text number {k}" for k in range(12)}
+    for first in range(0, 12, 2):
+        labels = spark.createDataFrame([(first, 0), (first + 1, 1)], "doc_id bigint, toxic int")
+        found = toxicity.score_toxicity(_docs(spark, docs), labels).collect()
+        assert len(found) == 12 and all(0 <= r.score <= 1 for r in found)
+
+
+def test_long_documents_train_the_quality_model_to_their_end(spark):
+    rng = random.Random(14)
+    good = [f"{prose(rng, 9)}." for _ in range(60)]
+    # what sets poor documents apart comes after 45 ordinary lines
+    docs = {k: "\n".join(good[:45] + (good[45:] if k % 2 else ["$$$ !!! $$$"] * 150)) for k in range(1, 41)} | {50: good[0], 51: "$$$ !!! $$$"}
+    labels = spark.createDataFrame([(k, k % 2) for k in range(1, 41)], "doc_id bigint, quality int")
+    found = {r.doc.doc_id: r.score for r in line_quality.score_quality(_docs(spark, docs), labels).collect()}
+    assert found[50] > 0.5 > found[51]
+    assert line_quality.longest_within(np.array([5, 1, 3, 9]), 9) == 8
+    assert line_quality.longest_within(np.array([7, 7]), 9) == 6

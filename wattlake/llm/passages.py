@@ -7,6 +7,8 @@ same passage is then cut at the same places in every document.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -216,6 +218,25 @@ def _remaining_links(members: DataFrame, groups: DataFrame, contents: DataFrame,
     return placed.repartition("band", "left", "right").mapInArrow(_block_links(similarity), "a bigint, b bigint")
 
 
+def _reaches(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many words before and after each piece may still belong to its passage.
+
+    ``first`` and ``last`` are the first and last words of a text's pieces that
+    one document holds too, in order.  Where pieces follow each other closely,
+    the words between them are enough; the two outermost at either end look
+    further, as either may stand elsewhere in that document as well.
+    """
+    n = len(first)
+    joined = np.zeros(n + 1, bool)  # whether a piece follows on the one before it
+    joined[1:n] = first[1:] - last[:-1] <= PASSAGE_WORDS - 2 * PIECE_WORDS + 2
+    inner = np.full((2, n), PASSAGE_WORDS)
+    k = np.flatnonzero(joined[1:n] & joined[:n - 1]) + 1
+    inner[0, k] = np.maximum(first[k] - last[k - 1], 0)
+    k = np.flatnonzero(joined[1:n] & joined[2:]) if n > 1 else k
+    inner[1, k] = np.maximum(first[k + 1] - last[k], 0)
+    return inner[0], inner[1]
+
+
 def _surroundings(batches):
     """Each found piece of a text with the words around it, the nearest first.
 
@@ -229,19 +250,26 @@ def _surroundings(batches):
         for number, text, spans in zip(*(batch.column(k).to_pylist() for k in range(3))):
             data = text.encode("utf-8", "surrogatepass")
             words = find_words(lower_bytes(text))
-            characters = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
+            characters = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))).astype(np.int32)
             starts, ends = characters[words.starts], characters[words.ends]
             hashes = words.hashes.astype(np.uint32).view(np.int32)
-            for span in spans:
-                i, j = np.searchsorted(starts, span["start"]), np.searchsorted(ends, span["end"]) + 1
-                low = max(0, i - PASSAGE_WORDS)
-                rows.append((
-                    span["group"], span["piece"], span["first"], number, span["start"], span["end"],
-                    hashes[low:i][::-1], starts[low:i][::-1], hashes[j:j + PASSAGE_WORDS], ends[j:j + PASSAGE_WORDS],
-                ))
+            spans.sort(key=lambda span: (span["first"], span["start"]))
+            for first, held in groupby(spans, key=lambda span: span["first"]):
+                held = list(held)
+                begins = np.searchsorted(starts, [span["start"] for span in held])
+                stops = np.searchsorted(ends, [span["end"] for span in held])
+                # the kept copy is compared with many others, so it shows all its words
+                full = np.full(len(held), PASSAGE_WORDS)
+                back, on = (full, full) if number == first else _reaches(begins, stops)
+                for span, i, j, m, n in zip(held, begins.tolist(), (stops + 1).tolist(), back.tolist(), on.tolist()):
+                    low = max(0, i - m)
+                    rows.append((
+                        span["group"], span["kept"], first, number, span["start"], span["end"],
+                        hashes[low:i][::-1], starts[low:i][::-1], hashes[j:j + n], ends[j:j + n],
+                    ))
         if rows:
             kinds = [pa.int64()] * 6 + [pa.list_(pa.int32())] * 4
-            names = ["group", "piece", "first", "id", "start", "end", "before", "starts", "after", "ends"]
+            names = ["group", "kept", "first", "id", "start", "end", "before", "starts", "after", "ends"]
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
 
 
@@ -258,30 +286,34 @@ def _extended(found: DataFrame, source: DataFrame) -> DataFrame:
     where that has none, another piece of the group there.  It reaches as far
     as any other document agrees with it.
     """
-    spans = found.groupBy("id", "copy").agg(F.collect_list(F.struct("group", "piece", "first", "start", "end")).alias("spans"))
+    # which piece of the kept copy each is compared with is settled before any words are added
+    held = found.where("id = first").select("group", "piece").distinct()
+    other = held.groupBy("group").agg(F.min("piece").alias("other"))
+    found = found.join(held.withColumn("held", F.lit(True)), ["group", "piece"], "left").join(other, "group")
+    found = found.withColumn("kept", F.when(F.col("held"), F.col("piece")).otherwise(F.col("other")))
+    spans = found.groupBy("id", "copy").agg(F.collect_list(F.struct("group", "kept", "first", "start", "end")).alias("spans"))
     texts = source.dropDuplicates(["id", "copy"]).join(spans, ["id", "copy"]).select("id", "text", "spans")
     around = saved(texts.mapInArrow(
         _surroundings,
-        "group bigint, piece bigint, first bigint, id bigint, start bigint, end bigint, "
+        "group bigint, kept bigint, first bigint, id bigint, start bigint, end bigint, "
         "before array<int>, starts array<int>, after array<int>, ends array<int>",
     ))
-    kept = around.where("id = first").groupBy("group", "piece").agg(
-        F.min_by(F.struct("piece", "before", "after"), F.struct("start", "end")).alias("equal")
-    )
-    other = kept.groupBy("group").agg(F.min_by("equal", "piece").alias("other"))
-    placed = around.join(kept, ["group", "piece"], "left").join(other, "group")
-    placed = placed.withColumn("kept", F.coalesce("equal", "other")).select(
-        "group", "id", "first", "start", "end", "starts", "ends", F.col("kept.piece").alias("kept"),
-        _agreeing("before", "kept.before").alias("back"), _agreeing("after", "kept.after").alias("on"),
-    )
-    reach = placed.where("id <> first").groupBy("group", "kept").agg(F.max("back").alias("most_back"), F.max("on").alias("most_on"))
-    placed = placed.join(reach, ["group", "kept"], "left")
-    own = F.col("id") == F.col("first")
-    back = F.when(own, F.least("back", F.coalesce("most_back", F.lit(0)))).otherwise(F.col("back"))
-    on = F.when(own, F.least("on", F.coalesce("most_on", F.lit(0)))).otherwise(F.col("on"))
-    start = F.coalesce(F.get("starts", back - 1).cast("bigint"), "start")
-    end = F.coalesce(F.get("ends", on - 1).cast("bigint"), "end")
-    return placed.select("id", "group", F.struct(start.alias("start"), end.alias("end")).alias("span"), (~own).alias("extra"))
+    own = around.where("id = first")
+    words = own.groupBy("group", "kept").agg(F.min_by(F.struct("before", "after"), F.struct("start", "end")).alias("other"))
+    others = around.where("id <> first").join(words, ["group", "kept"])
+    others = others.withColumns({"back": _agreeing("before", "other.before"), "on": _agreeing("after", "other.after")})
+    others = saved(others.select("id", "group", "kept", "back", "on", _reaching("back", "on").alias("span")))
+    reach = others.groupBy("group", "kept").agg(F.max("back").alias("back"), F.max("on").alias("on"))
+    own = own.select("id", "group", "kept", "start", "end", "starts", "ends").join(reach, ["group", "kept"], "left")
+    own = own.select("id", "group", _reaching("back", "on").alias("span"), F.lit(False).alias("extra"))
+    return own.unionByName(others.select("id", "group", "span", F.lit(True).alias("extra")))
+
+
+def _reaching(back: str, on: str):
+    """A piece's span with so many words more before and after it."""
+    start = F.coalesce(F.get("starts", F.col(back) - 1).cast("bigint"), "start")
+    end = F.coalesce(F.get("ends", F.col(on) - 1).cast("bigint"), "end")
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _merge(spans):
