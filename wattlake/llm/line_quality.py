@@ -12,13 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.tasks import extended, per_text
+from wattlake.llm.tasks import extended, per_text, saved
 from wattlake.llm.words import lower_bytes
 
 # Labelled documents used for training: at most this many, those of the
-# smallest id hashes, each with its first lines up to the given number.
+# smallest id hashes, each with all its lines.  Where they have more lines than
+# the second number together, the longest of them are left out.
 TRAINING_ROWS = 4_000
-TRAINING_LINES = 40
+TRAINING_LINES = 400_000
+# A longer document trains as several chains of lines.
+CHAIN_LINES = 40
 STEPS = 300
 
 _LETTER = bytes(b >= 128 or 65 <= b <= 90 or 97 <= b <= 122 for b in range(256))
@@ -133,6 +136,13 @@ class LineModel:
         return _marginals(scores[None], self.moves)[0, :, 1]
 
 
+def longest_within(sizes: np.ndarray, total: int) -> int:
+    """The greatest size up to which all of these sizes add up to no more than ``total``."""
+    sizes = np.sort(sizes)
+    over = np.flatnonzero(np.cumsum(sizes) > total)
+    return int(sizes[over[0]]) - 1 if len(over) else int(sizes[-1]) if len(sizes) else 0
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", training_rows: int = TRAINING_ROWS
 ) -> DataFrame:
@@ -150,17 +160,24 @@ def score_quality(
 
     def lines(text):
         values, _ = line_features(text or "")
-        return (values[:TRAINING_LINES].astype(np.float32).tobytes(),)
+        return len(values), values.astype(np.float32).tobytes()
 
-    measured = texts.select("quality", "text").mapInArrow(
-        per_text(lines, [("lines", pa.binary())]), "quality int, lines binary"
-    ).where("length(lines) > 0").collect()
+    measured = saved(texts.select("quality", "text").mapInArrow(
+        per_text(lines, [("n", pa.int64()), ("lines", pa.binary())]), "quality int, n bigint, lines binary"
+    ).where("n > 0"))
+    longest = longest_within(np.array([row.n for row in measured.select("n").collect()], np.int64), TRAINING_LINES)
+    measured = measured.where(F.col("n") <= longest).collect()
     width = line_features("a")[0].shape[1]
     kinds = {row.quality for row in measured}
     model, mean = None, float(np.mean([row.quality for row in measured])) if measured else 1.0
     if len(kinds) == 2:
-        documents = [np.frombuffer(row.lines, np.float32).reshape(-1, width).astype(float) for row in measured]
-        model = LineModel.fit(documents, np.array([row.quality for row in measured]))
+        chains, wanted = [], []
+        for row in measured:
+            whole = np.frombuffer(row.lines, np.float32).reshape(-1, width).astype(float)
+            parts = [whole[k:k + CHAIN_LINES] for k in range(0, len(whole), CHAIN_LINES)]
+            chains += parts
+            wanted += [row.quality] * len(parts)
+        model = LineModel.fit(chains, np.array(wanted))
 
     def score(text):
         values, sizes = line_features(text or "")
