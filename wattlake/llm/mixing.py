@@ -23,7 +23,6 @@ STILL = 5e-4
 # Labelled documents from which the words of toxic texts are counted: at most
 # this many, those of the smallest id hashes.
 LEXICON_ROWS = 4_000
-LEXICON_WORDS = 500
 
 _TRAITS = ("capitals", "signs", "variety", "hits")
 _HIGHEST = {"capitals": 5, "signs": 5, "variety": 5, "hits": 3}
@@ -44,8 +43,7 @@ def _toxic_words(docs: DataFrame, labels: DataFrame) -> list[str]:
     words = docs.select("id", "text").join(F.broadcast(chosen), "id")
     words = words.select("toxic", F.explode(F.array_distinct(_beginnings(F.col("text")))).alias("word")).where("length(word) >= 4")
     counts = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("docs"))
-    kept = counts.where("bad >= 4 and bad >= 0.8 * docs").orderBy(F.desc("bad"), "word").limit(LEXICON_WORDS)
-    return [row.word for row in kept.collect()]
+    return [row.word for row in counts.where("bad >= 4 and bad >= 0.8 * docs").orderBy("word").collect()]
 
 
 def _with_traits(docs: DataFrame, words: list[str]) -> DataFrame:

@@ -142,7 +142,8 @@ def score_toxicity(
     either are ignored, and of repeated ids one label counts.  Only labels of
     ids in ``docs`` train.  Null and empty texts are scored like a text without
     words.  Where fewer than two labels occur, every score is the labels' mean,
-    or 0 without any.
+    or 0 without any; where the rows set apart for calibration lack a label,
+    or the others do, all rows serve for both.
     """
     chosen = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("int").alias("toxic")).dropna()
     chosen = chosen.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(training_rows)
@@ -170,7 +171,10 @@ def score_toxicity(
     margin = vector_to_array("rawPrediction")[1].alias("margin")
     # the trees have not seen the rows that calibrate them
     kept = F.col("fold") == FOLDS - 1
-    model = GBTClassifier(maxIter=TREES, maxDepth=3, stepSize=0.4, seed=7).fit(measured.where(~kept))
+    trained = ~kept
+    if measured.select("label", kept.alias("kept")).distinct().count() < 4:  # too few rows to set some of each label apart
+        kept = trained = F.lit(True)
+    model = GBTClassifier(maxIter=TREES, maxDepth=3, stepSize=0.4, seed=7).fit(measured.where(trained))
     margins = model.transform(measured.where(kept)).select(margin, "label")
     calibration = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(margins)
 
