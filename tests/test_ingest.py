@@ -1,6 +1,7 @@
 """Parsing of the raw feeds on small made-up inputs, including dirty rows."""
 
 import datetime as dt
+import glob
 import json
 
 import pytest
@@ -204,3 +205,23 @@ def test_a_time_in_the_files_of_two_years_counts_once(spark):
     apartments = build_apartment_power(spark.createDataFrame(rows, METER_SCHEMA))
     assert sorted(map(tuple, build_apartment_tariff_split(apartments).collect())) == [(1, 7, 2021, 0, 1.0, 1.0), (1, 7, 2022, 0, 3.0, 1.0)]
     assert sorted(map(tuple, build_top_consuming_apartments(apartments).collect())) == [(1, 2021, 1, 7, 1.0), (1, 2022, 1, 7, 3.0)]
+
+
+def _made_up_unit_lines(spark):
+    """Two made-up files of one site over the same 200 quarter hours."""
+    start = dt.datetime(2021, 3, 1)
+    line = lambda k: f"{start + dt.timedelta(minutes=15 * (k * 37 % 200))},{k},{2 * k}"
+    rows = [(f, 1, "u.csv", "units", 2021, k, "Time,7,8" if k == 0 else line(k)) for f in (1, 2) for k in range(201)]
+    return spark.createDataFrame(rows, METER_SCHEMA)
+
+
+def test_stored_apartment_readings_are_in_order_of_time(spark, scratch, monkeypatch):
+    from wattlake.plans import meters
+    from wattlake.sources.store import TableStore
+
+    monkeypatch.setattr(meters, "TASK_TEXT_BYTES", 500)
+    store = TableStore(spark, f"{scratch}/ordered_meters", "wattlake_ordered_meters")
+    meters.publish_meters(spark, store, _made_up_unit_lines(spark))
+    files = sorted(glob.glob(f"{store.path('apartment_power')}/part-*"))
+    found = [(r.time, r.apartment) for f in files for r in spark.read.parquet(f).collect()]
+    assert len(files) > 10 and len(found) == 800 and found == sorted(found)

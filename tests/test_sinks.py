@@ -4,6 +4,7 @@ Every input row here is made up for the test.
 """
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
@@ -221,3 +222,15 @@ def test_municipal_publish_reports_excluded_rows(spark):
     result = publish_municipal_production(spark, store, spark.createDataFrame(lines, MUNICIPAL_SCHEMA), units)
     assert result["removed"] == 2
     assert sorted(r.gemeente for r in store.read("municipal_solar").collect()) == ["Provincie Antwerpen"] * 2
+
+
+def test_exports_take_little_space_and_read_back(spark, scratch):
+    store = _store(spark, "space")
+    rows = spark.range(20_000).selectExpr("id", "cast(id % 96 as string) as quarter", "'meter' as kind")
+    store.replace("readings", rows)
+    assert [tuple(r) for r in export_tables(spark, store.database, f"{scratch}/exported").collect()] == [("readings", 20_000, "exported")]
+    files = glob.glob(f"{scratch}/exported/readings/part-*")
+    back = read_csv_back(spark, f"{scratch}/exported/readings", rows.schema)
+    text = back.agg(F.sum(F.length(F.concat_ws(",", *back.columns)) + 1)).first()[0]
+    assert sum(map(os.path.getsize, files)) < text / 2
+    assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
