@@ -5,6 +5,7 @@ import glob
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import (
     LANDED,
@@ -17,6 +18,7 @@ from helpers import (
     meter_file,
     municipal_file,
 )
+from wattlake.compare import diff_rows
 from wattlake.plans.grid import build_grid_feeds, build_grid_record_revisions, build_hourly_consumption
 from wattlake.plans.meters import build_apartment_power, build_district_power, build_meter_file_audit
 from wattlake.plans.municipal import (
@@ -215,6 +217,20 @@ def _made_up_unit_lines(spark):
     return spark.createDataFrame(rows, METER_SCHEMA)
 
 
+def test_apartment_readings_are_dealt_by_text_size(spark, monkeypatch):
+    from wattlake.plans import meters
+
+    monkeypatch.setattr(meters, "TASK_TEXT_BYTES", 200)
+    lines = _made_up_unit_lines(spark)
+    dealt = meters.apartment_power_together(lines)
+    places = dealt.select("time", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == len({r.time for r in places}) == 200  # one task for each time
+    assert len({r.task for r in places}) > 30
+    assert dealt.exceptAll(build_apartment_power(lines)).isEmpty() and dealt.count() == 800
+    energy = [[tuple(r) for r in meters.build_apartment_daily_energy(a).collect()] for a in (dealt, build_apartment_power(lines))]
+    assert diff_rows(*energy) == ([], [])
+
+
 def test_stored_apartment_readings_are_in_order_of_time(spark, scratch, monkeypatch):
     from wattlake.plans import meters
     from wattlake.sources.store import TableStore
