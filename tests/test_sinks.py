@@ -234,3 +234,13 @@ def test_exports_take_little_space_and_read_back(spark, scratch):
     text = back.agg(F.sum(F.length(F.concat_ws(",", *back.columns)) + 1)).first()[0]
     assert sum(map(os.path.getsize, files)) < text / 2
     assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+
+
+def test_fetched_files_stay_on_the_executors(spark):
+    fetcher = lambda url: (200, b"t,1\n2025-03-01T10:00:00Z,0.5\n")
+    files = fetch_municipal_files(spark, municipal_requests(spark, "2025-03-01", "2025-03-02", {"solar": "made-up://{date}"}), fetcher)
+    place = spark.createDataFrame([(1, 50.5, 4.5)], "location_id bigint, latitude double, longitude double")
+    weather = fetch_radiation(radiation_requests(place, "2025-03-01", "2025-03-02"), fetcher)
+    assert (files.count(), weather.count()) == (4, 1)
+    for fetched in (files, weather):
+        assert "BroadcastHashJoin" not in fetched._jdf.queryExecution().executedPlan().toString()
