@@ -128,6 +128,14 @@ def DictFetcher(answers):
     return fetch_one
 
 
+def test_landed_json_takes_less_space_than_its_records(spark):
+    path = tempfile.mkdtemp(prefix="land-", dir="/tmp") + "/total_load"
+    body = '{"datetime":"2025-03-01T09:00:00Z","measured":4.0}'
+    land_raw_json(spark.range(2000).select(F.lit(body).alias("body")), path)
+    assert sum(os.path.getsize(f"{path}/{name}") for name in os.listdir(path)) < 2000 * len(body) / 4
+    assert read_landed_json(spark, path, "body string").where(F.col("body") == body).count() == 2000
+
+
 def test_grid_fetch_lands_each_dataset(spark):
     load = [json.loads(load_body("2025-03-01T10:00:00Z", 1.0))]
     fetcher = DictFetcher({
