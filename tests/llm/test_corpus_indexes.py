@@ -160,6 +160,17 @@ def test_alignment_equals_pair_by_pair(spark, tokenizers, words):
     assert token_alignment.align_tokens(docs.limit(0)).count() == 0
 
 
+def test_counts_of_many_new_words_add_up_at_once(tokenizers):
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = token_alignment._Aligner(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    text = " ".join(f"word{k}" for k in range(3000))
+    numbers = aligner.numbers(f" {text}")
+    assert len(numbers) == len(aligner.links) == 3000
+    n_a, n_b, _, n_links = aligner.counts[numbers].sum(axis=0)
+    assert (n_a, n_b) == (len(tokenizers[0].encode(f" {text}", add_special_tokens=False).ids), len(tokenizers[1].encode(text)))
+    assert n_links == sum(map(len, aligner.links))
+
+
 def test_bitmaps_give_back_their_documents():
     rng = np.random.default_rng(4)
     held = {7: [3], 9: range(4096), 12: sorted(rng.choice(4096, 255, False)), 13: sorted(rng.choice(4096, 256, False))}
