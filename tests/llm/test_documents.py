@@ -155,6 +155,16 @@ def test_similar_pieces_link_beside_an_unlike_smaller_one(spark, block):
     assert {frozenset(link) for link in links} == {frozenset((2, 3))}
 
 
+def test_unlike_pieces_of_a_band_are_left_out():
+    # in band 9 pieces 1 and 3 may be similar, as may 2 and 5, while 4 is unlike all; band 8 holds two unlike ones
+    near, far = (1 << 20) - 1, ((1 << 20) - 1) << 30
+    rows = [(9, 1, near), (9, 2, far), (9, 3, near ^ 0b1111), (9, 4, near ^ far), (9, 5, far), (9, 5, far), (8, 1, near), (8, 2, far)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["band", "piece", "bitmap"])
+    found = pa.Table.from_batches(passages._band_members(0.8)([batch])).to_pylist()
+    assert sorted((r["smallest"], r["piece"]) for r in found) == [(1, 1), (1, 3), (2, 2), (2, 5)]
+    assert len({r["band"] for r in found}) == 2
+
+
 def test_variants_of_a_passage_form_one_group(spark):
     rng = random.Random(12)
     base, docs = prose(rng, 24).split(), {}
