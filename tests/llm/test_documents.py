@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wattlake.llm import decontamination, line_quality, mixing, ngram_join, passages, secrets, toxicity, vector_neighbours
+from wattlake.llm import decontamination, line_quality, mixing, ngram_join, passages, secrets, tasks, toxicity, vector_neighbours
 from wattlake.llm.components import connected_components
 from wattlake.llm.words import common, shingle_set
 
@@ -143,6 +143,28 @@ def test_repeated_passages_between_documents(spark):
     assert all(docs[k][s.start:s.end] in passage for k in found for s in found[k].repeated)
 
 
+def test_only_pieces_to_compare_leave_the_texts(spark):
+    rng = random.Random(15)
+    texts = [prose(rng, 400) for _ in range(20)]
+    keys = np.concatenate([passages._keys(passages.pieces(text)[0]) for text in texts])
+    wanted = set(keys[::10].tolist())
+    held = tasks.KeyFilter(spark.createDataFrame([(k,) for k in wanted], "piece bigint"))
+    batch = pa.record_batch([pa.array(texts), pa.array(range(20)), pa.array(range(20))], ["text", "id", "copy"])
+    for run in (passages._contents(held), passages._places(held)):
+        sent = {k for part in run([batch]) for k in part.column("piece").to_pylist()}
+        assert wanted <= sent and len(sent) < len(wanted) + 0.1 * len(keys)
+
+
+def test_long_lists_of_pieces_give_the_same_passages(spark, monkeypatch):
+    rng = random.Random(16)
+    shared = [prose(rng, 70) for _ in range(5)]
+    docs = _docs(spark, {k: f"{prose(rng, 40)} {shared[k % 5]} {prose(rng, 1)} {shared[k % 3]}" for k in range(1, 31)})
+    found = sorted(passages.repeated_passages(docs).collect())
+    monkeypatch.setattr(tasks, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(tasks, "FILTER_BITS", 1 << 15)
+    assert len(found) == 30 and sorted(passages.repeated_passages(docs).collect()) == found
+
+
 @pytest.mark.parametrize("block", [3, passages.BLOCK_PIECES])
 def test_similar_pieces_link_beside_an_unlike_smaller_one(spark, block):
     # pieces 1 and 4-8 are unlike all others; 2 and 3 differ in two of 20 shingles
